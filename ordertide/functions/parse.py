@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 # Characters treated as surrounding white space in numeric and time fields.
 WHITESPACE = " \t\n\r\f\u000b"
 
-# Patterns the text of a field must match, after surrounding white space is
-# removed, before it is converted.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Patterns the text of a field must match before it is converted.  Numeric
+# patterns allow surrounding white space, which Spark's casts ignore.
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
 # Amounts at or beyond this magnitude are treated as unparseable.
@@ -41,13 +40,13 @@ def stripped(c: Column | str) -> Column:
 
 def parse_bigint(c: Column | str) -> Column:
     """Base-10 integer text (optional sign) within 64 bits, else null."""
-    t = stripped(c)
+    t = _col(c)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
 def parse_int(c: Column | str) -> Column:
     """Base-10 integer text (optional sign) within 32 bits, else null."""
-    t = stripped(c)
+    t = _col(c)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
@@ -56,7 +55,7 @@ def parse_amount(c: Column | str) -> Column:
 
     Exponents, NaN, infinities, thousands separators and words are rejected.
     """
-    t = stripped(c)
+    t = _col(c)
     v = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(v) < F.lit(AMOUNT_LIMIT)), v)
 
@@ -66,48 +65,18 @@ def parse_timestamp(c: Column | str) -> Column:
 
     Accepts ``YYYY-MM-DD`` optionally followed by ``T`` or one space and
     ``HH:MM:SS`` with a 1 to 6 digit fraction, optionally ending in ``Z`` or a
-    ``+HH:MM``/``-HH:MM`` offset.  The text must name a real calendar time;
-    an offset is converted to UTC and no offset means UTC.
+    ``+HH:MM``/``-HH:MM`` offset.  The text must name a real calendar time:
+    February 30, hour 24 and second 60 give null.  An offset is converted to
+    UTC and no offset means UTC, whatever the session time zone.
+
+    The pattern check guards Spark's native string-to-timestamp cast, which
+    is far cheaper per row than a formatter but accepts more forms.
     """
     t = stripped(c)
-    n = F.length(t)
-    # Zone suffix: 'Z' (1 char), an offset (6 chars) or nothing.
-    zone_len = (
-        F.when(t.endswith("Z"), F.lit(1))
-        .when(F.substring(t, -6, 1).isin("+", "-") & (n >= 16), F.lit(6))
-        .otherwise(F.lit(0))
-    )
-    body_len = n - zone_len
-    has_time = body_len >= 19
-    hour = F.when(has_time, F.substring(t, 12, 2).try_cast("bigint")).otherwise(F.lit(0))
-    minute = F.when(has_time, F.substring(t, 15, 2).try_cast("bigint")).otherwise(F.lit(0))
-    whole_sec = F.when(has_time, F.substring(t, 18, 2).try_cast("bigint")).otherwise(F.lit(0))
-    # Seconds with their fraction, e.g. '05.25'.
-    secs = F.when(has_time, t.substr(F.lit(18), body_len - 17)).otherwise(F.lit("0"))
-    local = F.try_make_timestamp(
-        F.substring(t, 1, 4).try_cast("int"),
-        F.substring(t, 6, 2).try_cast("int"),
-        F.substring(t, 9, 2).try_cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        secs.try_cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    off_text = F.substring(t, -6, 6)
-    off_hours = F.substring(off_text, 2, 2).try_cast("bigint")
-    off_mins = F.substring(off_text, 5, 2).try_cast("bigint")
-    off_sign = F.when(F.substring(off_text, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
-    off_micros = F.when(
-        zone_len == 6, off_sign * (off_hours * 3600 + off_mins * 60) * F.lit(1_000_000)
-    ).otherwise(F.lit(0).cast("bigint"))
-    valid = (
-        t.rlike(TIMESTAMP_TEXT)
-        & (hour <= 23)
-        & (minute <= 59)
-        & (whole_sec <= 59)
-        & ((zone_len != 6) | ((off_hours <= 23) & (off_mins <= 59)))
-    )
-    return F.when(valid, F.timestamp_micros(F.unix_micros(local) - off_micros))
+    zoned = t.endswith("Z") | (F.substring(t, -6, 1).isin("+", "-") & (F.length(t) >= 25))
+    body = F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00"))).otherwise(t)
+    with_zone = F.when(zoned, t).otherwise(F.concat(body, F.lit("Z")))
+    return F.when(t.rlike(TIMESTAMP_TEXT), with_zone.try_cast("timestamp"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -128,7 +128,7 @@ WITH stripped AS (
 SELECT file_id,
        CASE WHEN regexp_full_match(o, '[+-]?[0-9]+') THEN TRY_CAST(o AS BIGINT) END AS order_id,
        CASE WHEN regexp_full_match(u, '[+-]?[0-9]+') THEN TRY_CAST(u AS BIGINT) END AS user_id,
-       CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+       CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
                  AND d IS NOT NULL AND hh <= 23 AND mi <= 59 AND ss < 60
                  AND (zl <> 6 OR (oh <= 23 AND om <= 59))
             THEN d + to_microseconds(
@@ -145,6 +145,12 @@ SELECT file_id,
 FROM parts
 """
 
+# DuckDB statement for :func:`ordertide.sources.feed.scan_order_feed`.
+SCANNED_ORDER_FEED_COLUMNS_SQL = f"""
+SELECT file_id, order_id, user_id, ts, amount, category, used_promo, payment_type
+FROM ({SCANNED_ORDER_FEED_SQL}) AS scanned
+"""
+
 # DuckDB statement for :func:`clean_lines` (file_id plus the seven order columns).
 CLEAN_LINES_SQL = f"""
 SELECT file_id, order_id, user_id, ts, amount, category, used_promo, payment_type
