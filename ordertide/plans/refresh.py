@@ -87,7 +87,9 @@ def write_orders_by_day(rows: DataFrame, root: str, replace_days_only: bool = Fa
     just the days present in ``rows`` and keeps every other day.
     """
     path = table_path(root, "orders_clean")
-    writer = rows.write.mode("overwrite").partitionBy("order_date")
+    # Cluster rows by day before writing, so each day gets a few files rather
+    # than one per task; adaptive execution splits an oversized day.
+    writer = rows.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date")
     if replace_days_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -144,10 +146,6 @@ def metrics_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def _state_version(landed: Column | None) -> str:
-    return "initial" if landed is None else "v"
-
-
 def _watermark_path(root: str) -> str:
     return table_path(root, "_state")
 
