@@ -187,7 +187,7 @@ def stored_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _landing_micros(spark: SparkSession, files: DataFrame | None, upto: Column | None) -> int | None:
-    """The landing time a refresh covers, as a driver value (one scalar)."""
+    """The landing time a refresh covers, fetched as one scalar."""
     if files is None:
         return None
     limit = upto if upto is not None else last_landing(files)

@@ -53,8 +53,11 @@ def test_approx_cutoffs_and_scores_use_one_allowed_set(tables):
     assert R.score(metrics, fixed).exceptAll(R.score(metrics, fixed)).count() == 0
     got = {r.user_id: r.RFM for r in R.score(metrics, fixed).collect()}
     by = {(r.metric, r.probability): r.cutoff for r in cuts}
+
+    def k(name, v):
+        return sum(v > by[(name, p)] for p in (0.2, 0.4, 0.6, 0.8))
+
     for m in metrics.collect():
-        k = lambda name, v: sum(v > by[(name, p)] for p in (0.2, 0.4, 0.6, 0.8))
         want = f"{5 - k('recency_days', m.recency_days)}{1 + k('frequency', m.frequency)}{1 + k('monetary', m.monetary)}"
         assert got[m.user_id] == want
 
