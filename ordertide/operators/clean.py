@@ -8,6 +8,7 @@ delivered line ends up in exactly one of :func:`clean_orders` and
 
 All of it is a per-row projection and filter with no shuffle; null checks on
 the raw text columns are added so the Parquet scan can skip rows early.
+Each field parser runs once per line (see :func:`parse_once`).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.sources.feed import ORDER_FIELDS, scan_order_feed, typed_fields
+from ordertide.sources.feed import ORDER_FIELDS, typed_fields
 
 # Reasons a line is dropped, in the order the rules are checked.
 REJECT_REASONS = [
@@ -39,15 +40,30 @@ def is_valid_order(order_id: Column, user_id: Column, ts: Column, amount: Column
     )
 
 
+def valid_order() -> Column:
+    """The validity rule over the parsed order columns of a frame."""
+    return is_valid_order(F.col("order_id"), F.col("user_id"), F.col("ts"), F.col("amount"))
+
+
+def parse_once(feed: DataFrame, columns: list[Column]) -> DataFrame:
+    """Select ``columns`` from ``feed`` so that later filters reuse them.
+
+    Spark moves a filter below the projection that computes its columns by
+    substituting the expressions, so every field parser would run twice per
+    line: once in the filter, again in the projection.  Packing the parsed
+    values into one struct per line and unpacking it with ``inline`` makes
+    them the output of a generator, which filters are never moved below.
+    """
+    return feed.select(F.inline(F.array(F.struct(*columns))))
+
+
 def clean_lines(feed: DataFrame) -> DataFrame:
     """Valid order lines with their ``file_id``: file_id + the seven order columns."""
     raw_present = F.lit(True)
     for c in REQUIRED_TEXT:
         raw_present = raw_present & F.col(c).isNotNull()
-    scanned = scan_order_feed(feed.where(raw_present))
-    return scanned.where(
-        is_valid_order(F.col("order_id"), F.col("user_id"), F.col("ts"), F.col("amount"))
-    )
+    typed = [F.col("file_id").cast("bigint").alias("file_id"), *typed_fields()]
+    return parse_once(feed.where(raw_present), typed).where(valid_order())
 
 
 def clean_orders(feed: DataFrame) -> DataFrame:
@@ -71,10 +87,13 @@ def rejected_orders(feed: DataFrame) -> DataFrame:
 
     Columns: file_id, order_id, user_id, ts, amount (as delivered), reason.
     """
-    lines = feed.select(
-        F.col("file_id").cast("bigint").alias("file_id"),
-        *[F.col(c).alias(f"raw_{c}") for c in REQUIRED_TEXT],
-        *typed_fields(),
+    lines = parse_once(
+        feed,
+        [
+            F.col("file_id").cast("bigint").alias("file_id"),
+            *[F.col(c).alias(f"raw_{c}") for c in REQUIRED_TEXT],
+            *typed_fields(),
+        ],
     )
     reason = reject_reason(lines)
     return lines.select(

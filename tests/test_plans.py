@@ -32,3 +32,11 @@ def test_building_transforms_starts_no_job(spark, data_dir):
     R.rfm_heatmap(R.rfm_scores(C.clean_orders(feed)))
     K.category_daily(C.clean_orders(feed))
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_field_parsers_run_once_per_line(spark, data_dir):
+    feed = read_table(spark, str(data_dir / "sf0.001"), "order_feed")
+    for df in (C.clean_orders(feed), C.rejected_orders(feed)):
+        p = plan(df)
+        assert p.count("RLIKE(order_id") == 1
+        assert p.count("RLIKE(amount") == 1
