@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordertide.functions.money import exact_ratio, money_sum, round_half_up, to_double
 from ordertide.functions.parse import utc_day
@@ -68,6 +69,30 @@ def category_daily(orders: DataFrame, sort: bool = True) -> DataFrame:
     return cat.orderBy(F.col("date").asc(), F.col("category").asc_nulls_first()) if sort else cat
 
 
+def payment_mix_by_day(orders: DataFrame, sort: bool = True) -> DataFrame:
+    """Orders, revenue and order share per (UTC day, payment code).
+
+    Payment codes are grouped as delivered (exact text, so a lower-case copy
+    is a code of its own) and a null code is a group of its own.  The share
+    is the code's orders over all clean orders that day.  The aggregation
+    pre-combines on the map side; the share window then runs over the
+    aggregated rows, partitioned by day, so it holds one row per code.
+    """
+    mix = (
+        orders.select(utc_day("ts").alias("date"), "payment_type", "amount")
+        .groupBy("date", "payment_type")
+        .agg(F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue_exact"))
+        .select(
+            "date",
+            "payment_type",
+            "orders",
+            to_double("revenue_exact").alias("revenue"),
+            (F.col("orders") / F.sum("orders").over(Window.partitionBy("date"))).alias("order_share"),
+        )
+    )
+    return mix.orderBy(F.col("date").asc(), F.col("payment_type").asc_nulls_first()) if sort else mix
+
+
 def date_bounds(orders: DataFrame) -> DataFrame:
     """One row: first and last UTC day with a clean order (nulls when none).
 
@@ -145,3 +170,15 @@ CATEGORY_LIST_SQL = f"""
 WITH clean_orders AS ({CLEAN_ORDERS_SQL})
 SELECT DISTINCT category FROM clean_orders WHERE category IS NOT NULL ORDER BY category
 """
+
+# DuckDB statement for :func:`payment_mix_by_day`.
+PAYMENT_MIX_BY_DAY_SQL = f"""
+WITH clean_orders AS ({CLEAN_ORDERS_SQL}),
+mix AS (
+  SELECT CAST(ts AS DATE) AS date, payment_type, count(*) AS n, sum(amount::DECIMAL(20, 6)) AS s
+  FROM clean_orders GROUP BY 1, 2
+)
+SELECT date, payment_type, n::BIGINT AS orders, s::DOUBLE AS revenue,
+       n::DOUBLE / sum(n) OVER (PARTITION BY date) AS order_share
+FROM mix ORDER BY 1, 2 NULLS FIRST
+"""

@@ -108,6 +108,10 @@ def category_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return K.category_daily(_clean(spark, root))
 
 
+def payment_mix_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return K.payment_mix_by_day(_clean(spark, root))
+
+
 def date_bounds_job(spark: SparkSession, root: str) -> DataFrame:
     return _bounds(spark, root)
 
