@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordertide.functions.money import money_sum, to_double
 from ordertide.functions.parse import utc_day
@@ -106,6 +107,53 @@ def late_arrivals_by_day(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def file_latency_by_source(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Whole days from order day to landing day, summarised per sending system.
+
+    One row per ``source``: lines with a known lag, min, nearest-rank
+    percentiles (50th, 90th, 99th: the smallest lag whose cumulative line
+    count reaches the percent of all lines), max, mean, and the share of
+    lines that landed on a later day.  The lines first collapse to a
+    histogram of (source, lag) counts with map-side combining, so a source
+    holding most of the feed never gathers its lines in one task; the
+    percentile window then runs over the histogram, which holds one row per
+    distinct lag.
+    """
+    lag = F.datediff(utc_day("landed_at"), utc_day("ts"))
+    hist = (
+        lines.join(files.select("file_id", "source", "landed_at"), "file_id")
+        .select("source", lag.alias("lag_days"))
+        .where(F.col("lag_days").isNotNull())
+        .groupBy("source", "lag_days")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_source = Window.partitionBy("source")
+    running = per_source.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.select(
+        "source",
+        "lag_days",
+        "n",
+        F.sum("n").over(running).alias("cum"),
+        F.sum("n").over(per_source).alias("total"),
+    )
+
+    def percentile(pct: int) -> F.Column:
+        # cum >= ceil(total * pct / 100), in integers
+        return F.min(F.when(F.col("cum") * 100 >= F.col("total") * pct, F.col("lag_days")))
+
+    out = cum.groupBy("source").agg(
+        F.sum("n").alias("lines"),
+        F.min("lag_days").alias("min_lag_days"),
+        percentile(50).alias("p50_lag_days"),
+        percentile(90).alias("p90_lag_days"),
+        percentile(99).alias("p99_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        (F.sum(F.col("n") * F.col("lag_days")) / F.sum("n")).alias("mean_lag_days"),
+        (F.sum(F.when(F.col("lag_days") >= 1, F.col("n")).otherwise(0)) / F.sum("n")).alias("late_share"),
+    )
+    return out.orderBy(F.col("source").asc_nulls_first())
+
+
 MERGED_COLUMNS = ORDER_FIELDS + ["file_id", "landed_at"]
 
 
@@ -212,6 +260,30 @@ WHERE CAST(f.landed_at AS DATE) - CAST(c.ts AS DATE) >= 1
 GROUP BY 1, 2
 """
 
+# DuckDB statement for :func:`file_latency_by_source`.
+FILE_LATENCY_BY_SOURCE_SQL = f"""
+WITH c AS ({CLEAN_LINES_SQL}),
+h AS (
+  SELECT f.source, (CAST(f.landed_at AS DATE) - CAST(c.ts AS DATE))::INT AS lag_days, count(*) AS n
+  FROM c JOIN feed_files f USING (file_id)
+  WHERE f.landed_at IS NOT NULL
+  GROUP BY 1, 2
+),
+w AS (
+  SELECT *, sum(n) OVER (PARTITION BY source ORDER BY lag_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(n) OVER (PARTITION BY source) AS total
+  FROM h
+)
+SELECT source, sum(n)::BIGINT AS lines, min(lag_days) AS min_lag_days,
+       min(lag_days) FILTER (WHERE cum * 100 >= total * 50) AS p50_lag_days,
+       min(lag_days) FILTER (WHERE cum * 100 >= total * 90) AS p90_lag_days,
+       min(lag_days) FILTER (WHERE cum * 100 >= total * 99) AS p99_lag_days,
+       max(lag_days) AS max_lag_days,
+       sum(n * lag_days)::DOUBLE / sum(n) AS mean_lag_days,
+       coalesce(sum(n) FILTER (WHERE lag_days >= 1), 0)::DOUBLE / sum(n) AS late_share
+FROM w GROUP BY source ORDER BY source NULLS FIRST
+"""
+
 # DuckDB statement for the merged orders table (one current row per order).
 ORDER_MERGE_LATEST_SQL = f"""
 WITH c AS ({CLEAN_LINES_SQL}),

@@ -97,6 +97,10 @@ def late_arrivals_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_arrivals_by_day(_lines(spark, root), read_feed_files(spark, root))
 
 
+def file_latency_by_source_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.file_latency_by_source(_lines(spark, root), read_feed_files(spark, root))
+
+
 # Curated daily tables
 
 
