@@ -66,14 +66,19 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, and where each text's words begin (one more entry: the end).
+def find_words(texts: list[bytes]) -> tuple[RangeHasher, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the texts: a hasher over them, their starts and ends, and where each text's words begin (one more entry: the end).
 
     Words are runs of bytes other than ASCII white space; A-Z count as a-z.
     """
     buffer = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), dtype=np.uint8)
     space = _IS_SPACE[buffer]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
     limits = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return RangeHasher(buffer)(starts, ends), np.searchsorted(starts, limits)
+    return RangeHasher(buffer), edges[::2], edges[1::2], np.searchsorted(edges[::2], limits)
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, and where each text's words begin (one more entry: the end)."""
+    hashed, starts, ends, begins = find_words(texts)
+    return hashed(starts, ends), begins

@@ -252,7 +252,6 @@ def _exact_links(members: DataFrame, scratch: Scratch) -> DataFrame:
     large = members.filter("large is not null")
     if large.isEmpty():
         return links
-    # One link to the hub of each block's largest part would do; the hub of all is the set with most links to it.
     known = connected_components(links, scratch, "within")
     labelled = large.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "known", F.coalesce("component", "set_id")
@@ -327,6 +326,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest doc_id, all columns as they were.
+
+    Of rows that repeat a kept doc_id with the same text one stays.  Documents
+    without words are no duplicates of each other.
+    """
+    found = near_duplicates(documents.select("doc_id", "text"))
+    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"))
+    rows = rows.join(first, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "text_hash"]).select("document.*")
+
+
 def _with_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """set_id, component and ``shingles`` (64-bit hashes, sorted) of the wanted sets, read from their first documents."""
 

@@ -57,3 +57,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame(chain[::-1], "a long, b long")
     got = dict(map(tuple, connected_components(links, Scratch(spark, "t"), "c").collect()))
     assert got == {**{i: 0 for i in range(101)}, 200: 200, 250: 200, 300: 200}
+
+
+def test_one_of_each_group_stays(spark):
+    rows = [(3, "a b c d e f g"), (1, "A b c d e f g"), (2, "other words here and now"), (2, "other words here and now"), (5, None), (6, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string")
+    kept = nd.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 5, 6]
