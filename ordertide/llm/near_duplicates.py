@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import map_texts
+from ordertide.llm.batches import map_texts, text_bytes
 from ordertide.llm.components import connected_components
 from ordertide.llm.hashing import mix, word_hashes
 from ordertide.session import Scratch
@@ -30,8 +30,8 @@ from ordertide.session import Scratch
 WORDS, PERCENT = 5, 80
 #: Sets in a block, on average, and in a leaf and as branches of a tree node.
 BLOCK, BRANCHES = 128, 8
-#: Bits of a parity sketch.
-_SKETCH = 512
+#: Bits of the smallest parity sketch; others have twice as many until they have three for four shingles.
+_SKETCH = 128
 #: Common shingles told to all tasks are at most so many, each held by more than one in as many of all places.
 _COMMON = 1_000_000
 #: Texts are looked up by coarse keys first: at most so many are broadcast.
@@ -54,19 +54,31 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
+def _set_id(shingles: np.ndarray) -> int:
+    return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def _fewest_shared(a, b):
     """The least overlap with which sets of these sizes link."""
     return -(-PERCENT * (a + b) // (100 + PERCENT))
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per group of shingles: whether it has an odd number of them.
+
+    Sketches of two sets differ in at most as many bits as the sets differ in
+    shingles.  The halves of a sketch, combined by exclusive or, are the sketch
+    of half the size.
+    """
+    bits = _SKETCH << max(0, (3 * len(shingles) // 4 // _SKETCH)).bit_length()
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _describe(texts: list[bytes], batch: pa.RecordBatch) -> dict[str, object]:
     """Size, hash and parity sketch of each set; shingles that several texts of the run share, with their number."""
     sets = list(shingle_sets(texts))
     sizes = np.array([len(s) for s in sets])
-    sketches = []
-    for s in sets:
-        odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % _SKETCH, minlength=_SKETCH) & 1
-        sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
     shared, times = np.unique(np.concatenate(sets), return_counts=True)
     often = times > 1
     common = [{"shingle": int(s), "times": int(n)} for s, n in zip(shared[often].view(np.int64), times[often])]
@@ -74,8 +86,8 @@ def _describe(texts: list[bytes], batch: pa.RecordBatch) -> dict[str, object]:
     return {
         "doc_id": batch.column("doc_id"),
         "n_shingles": sizes,
-        "set_id": pa.array([int(mix(s.sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets], pa.int64()),
-        "sketch": pa.array(sketches),
+        "set_id": pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+        "sketch": pa.array([parity_sketch(s) for s in sets]),
         "common": pa.array([common] + [[]] * (len(sets) - 1), kind),
     }
 
@@ -94,34 +106,42 @@ def _meeting_places(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 is_common = told.value[at] == signed if len(told.value) else np.zeros(len(s), dtype=bool)
                 first = np.concatenate([signed[~is_common], signed[is_common]])[: len(s) - least + 1]
                 chosen.append(first)
-                ids.append(np.full(len(first), mix(s.sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]))
+                ids.append(np.full(len(first), _set_id(s)))
         none = np.zeros(0, dtype=np.int64)
         return {"shingle": np.concatenate([none, *chosen]), "set_id": np.concatenate([none, *ids])}
 
     return map_texts(texts, places, "shingle long, set_id long")
 
 
-def _may_link(sketch: np.ndarray, size: np.ndarray, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether a set may link with others: odd bits that differ are never more than shingles that differ."""
-    total = size + sizes
-    differ = np.bitwise_count(sketches ^ sketch).sum(axis=1)
-    shared = _fewest_shared(size, sizes)
-    return (np.minimum(size, sizes) >= shared) & (differ <= total - 2 * shared)
+def _may_link(at: int, others: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray], width: np.ndarray) -> np.ndarray:
+    """Whether a set may link with others: the bits in which sketches differ are never more than the shingles."""
+    size, own = sizes[at], sketches[at]
+    shared = _fewest_shared(size, sizes[others])
+    may = np.minimum(size, sizes[others]) >= shared  # so their sketches are equally long, or one twice the other
+    for w in np.unique(width[others[may]]):
+        same = np.flatnonzero(may & (width[others] == w))
+        theirs, mine = np.stack([sketches[i] for i in others[same]]), own
+        if w > len(own):
+            theirs = theirs[:, : w // 2] ^ theirs[:, w // 2 :]
+        elif w < len(own):
+            mine = own[:w] ^ own[w:]
+        differ = np.bitwise_count(theirs ^ mine).sum(axis=1)
+        may[same] = differ <= size + sizes[others[same]] - 2 * shared[same]
+    return may
 
 
 def _candidate_links(meeting: DataFrame) -> DataFrame:
-    """Links that join all sets which meet at a shingle and may link, directly or through others."""
+    """Links that join all sets which meet at a place and may link, directly or through others."""
 
-    def join(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
-        order = np.argsort(ids)
-        ids, sizes, sketches = ids[order], sizes[order], sketches[order]
-        left = np.arange(len(ids))
+    def join(ids: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        left = np.argsort(ids)
+        width = np.array([len(s) for s in sketches])
         while len(left) > 1:
             reached, left = [left[0]], left[1:]
             root = ids[reached[0]]
             while reached and len(left):
                 at = reached.pop()
-                near = _may_link(sketches[at], sizes[at], sketches[left], sizes[left])
+                near = _may_link(at, left, sizes, sketches, width)
                 yield from ((root, ids[i]) for i in left[near])
                 reached.extend(left[near])
                 left = left[~near]
@@ -130,9 +150,9 @@ def _candidate_links(meeting: DataFrame) -> DataFrame:
         held, seen = None, set()
         for batch in batches:
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            shingle = table["shingle"].to_numpy()
-            edges = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
-            last = edges[-1]  # the last shingle may go on in the next batch
+            place = table["place"].to_numpy()
+            edges = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            last = edges[-1]  # the last place may go on in the next batch
             seen.update(link for a, b in zip(edges, edges[1:]) for link in join(*columns(table.slice(a, b - a))))
             held = table.slice(last).to_batches()[0]
             if len(seen) > 100_000:
@@ -142,15 +162,15 @@ def _candidate_links(meeting: DataFrame) -> DataFrame:
             seen.update(join(*columns(pa.Table.from_batches([held]))))
         yield links(seen)
 
-    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        sketches = [np.frombuffer(s, dtype=np.uint64) for s in table["sketch"].to_pylist()]
         return table["set_id"].to_numpy(), table["n_shingles"].to_numpy(), sketches
 
     def links(seen: set[tuple[int, int]]) -> pa.RecordBatch:
         pairs = np.array(sorted(seen), dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
-    return meeting.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(run, "a long, b long")
+    return meeting.repartition("place").sortWithinPartitions("place").mapInArrow(run, "a long, b long")
 
 
 class SignatureTree:
@@ -206,16 +226,16 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def _link_blocks(table: pa.Table) -> pa.Table:
     """Links of a block's guests (all sets, if none is marked as guest) with its sets, as few as connect the same."""
-    ids, known = table["set_id"].to_numpy(), table["known"].to_numpy()
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
-    guest = table["guest"].to_numpy(zero_copy_only=False)
+    sets = list(shingle_sets(text_bytes(table["text"])))
+    # A repeated doc_id may bring texts that have another set.
+    meant = [i for i, (s, known) in enumerate(zip(sets, table["set_id"].to_pylist())) if len(s) and _set_id(s) == known]
+    sets, table = [sets[i] for i in meant], table.take(meant)
     sizes = np.array([len(s) for s in sets])
     order = np.lexsort(([int(s[0]) for s in sets], sizes))
-    ids, known, guest, sizes = ids[order], known[order], guest[order], sizes[order]
-    bits = _bitmaps([sets[i] for i in order])
+    ids, known, guest = (table[c].to_numpy()[order] for c in ("set_id", "known", "guest"))
+    sizes, bits = sizes[order], _bitmaps([sets[i] for i in order])
     _, group = np.unique(known, return_inverse=True)
-    asking = guest if guest.any() else np.ones(len(ids), dtype=bool)
-    places = np.flatnonzero(asking)
+    places = np.flatnonzero(guest) if guest.any() else np.arange(len(ids))
     a, b = [], []
     for node, others in linked_pairs(SignatureTree(bits[places], sizes[places]), SignatureTree(bits, sizes)):
         own = places[node]
@@ -227,61 +247,76 @@ def _link_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-_LINKS = "a long, b long"
+def _link(texts: DataFrame, rows: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Links within blocks; ``rows`` has set_id, first_doc, known and guest, and further columns that name the block."""
+    rows = scratch.keep(rows, f"{name}_rows")
+    block = [c for c in rows.columns if c not in ("set_id", "first_doc", "known", "guest")]
+
+    def coarse(doc: str) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(_COARSE))
+
+    # A coarse key of bounded number drops most other texts before the join.
+    keys = F.broadcast(rows.select(coarse("first_doc").alias("coarse")).distinct())
+    likely = texts.join(keys, coarse("doc_id") == F.col("coarse"), "left_semi").withColumnRenamed("doc_id", "first_doc")
+    read = likely.join(rows, "first_doc").groupBy(*block).applyInArrow(_link_blocks, "a long, b long")
+    return scratch.keep(read, name)
+
 
+def _exact_links(texts: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """True links that connect all linked sets of each candidate group.
 
-def _exact_links(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """True links that connect all linked sets of each candidate group; ``members`` has set_id, component, shingles."""
-    sizes = members.groupBy("component").count()
+    ``members`` has set_id, first_doc (whose text has the set) and component
+    (of the candidate group).  Small groups share a block; large ones are
+    dealt to several.
+    """
+    blocks = -(-members.count() // BLOCK) or 1
     small = F.col("count") <= BLOCK
-    coarse = -(-members.count() // BLOCK) or 1
-    number = F.ceil(F.col("count") / BLOCK)
-    members = members.join(sizes, "component").select(
+    placed = members.join(members.groupBy("component").count(), "component").select(
         "set_id",
-        "shingles",
+        "first_doc",
         F.when(~small, F.col("component")).alias("large"),
-        F.when(small, F.pmod(F.xxhash64("component"), F.lit(coarse)))
-        .otherwise(F.pmod(F.xxhash64("set_id"), number))
+        F.when(small, F.pmod(F.xxhash64("component"), F.lit(blocks)))
+        .otherwise(F.pmod(F.xxhash64("set_id"), F.ceil(F.col("count") / BLOCK)))
         .alias("block"),
     )
-    members = scratch.keep(members, "members")
-    within = members.withColumn("known", F.col("set_id")).withColumn("guest", F.lit(False))
-    links = scratch.keep(within.groupBy("large", "block").applyInArrow(_link_blocks, _LINKS), "links_within")
-
-    # Large groups lie in several blocks.  Their sets that are not yet connected with most others visit every block.
-    large = members.filter("large is not null")
-    if large.isEmpty():
-        return links
-    known = connected_components(links, scratch, "within")
-    labelled = large.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "known", F.coalesce("component", "set_id")
-    )
-    parts = scratch.keep(labelled.groupBy("large", "known").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")), "parts")
-    return _link_parts(labelled.drop("component"), parts, links, scratch)
-
-
-def _link_parts(members: DataFrame, parts: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Connect the parts of large groups: first with the hub of the largest part, then whatever is left over."""
-    largest = parts.groupBy("large").agg(F.max(F.struct("n", "hub")).getField("hub").alias("hub"))
-    blocks = scratch.keep(members.select("large", "block").distinct(), "blocks")
-
-    def visit(guests: DataFrame, members: DataFrame, name: str) -> DataFrame:
-        """Deal guests, in blocks of their own, to all blocks of their group, and link them there."""
-        ways = guests.groupBy("large").agg(F.ceil(F.count("*") / BLOCK).alias("ways"))
-        guests = guests.join(ways, "large").withColumn("way", F.pmod(F.xxhash64("set_id"), "ways")).drop("ways", "block")
-        asked = guests.join(blocks, "large").withColumn("guest", F.lit(True))
-        hosts = members.join(ways, "large").withColumn("way", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ways") - 1)))
-        rows = hosts.drop("ways").withColumn("guest", F.lit(False)).unionByName(asked)
-        return scratch.keep(rows.groupBy("large", "block", "way").applyInArrow(_link_blocks, _LINKS), name)
-
-    hubs = members.join(largest.select(F.col("hub").alias("set_id")), "set_id", "left_semi")
-    links = links.union(visit(hubs, members, "links_hubs"))
-    known = connected_components(links, scratch, "hubs").toDF("set_id", "now")
-    members = members.join(known, "set_id", "left").withColumn("known", F.coalesce("now", "known")).drop("now")
-    members = scratch.keep(members, "members_known")
-    main = members.join(largest.select(F.col("hub").alias("set_id")), "set_id", "left_semi").select("large", F.col("known").alias("main"))
-    apart = members.join(main, "large").filter("known != main").drop("main")
-    return links.union(visit(apart, members, "links_apart"))
+    placed = scratch.keep(placed, "placed")
+    links = _link(texts, placed.withColumns({"known": F.col("set_id"), "guest": F.lit(False)}), scratch, "within")
+    large = placed.filter("large is not null")
+    return links if large.isEmpty() else links.union(_links_across(texts, large, links, scratch))
+
+
+def _links_across(texts: DataFrame, large: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Links between the blocks of large groups, given those within."""
+
+    def label(links: DataFrame, name: str) -> DataFrame:
+        known = connected_components(links, scratch, name).toDF("set_id", "known")
+        return scratch.keep(large.join(known, "set_id", "left").withColumn("known", F.coalesce("known", "set_id")), f"{name}_known")
+
+    def largest(members: DataFrame) -> DataFrame:
+        parts = members.groupBy("large", "known").agg(F.count("*").alias("n"))
+        return parts.groupBy("large").agg(F.max(F.struct("n", "known")).getField("known").alias("main"))
+
+    # A few sets of each part meet a few of the largest one: mostly enough to join the parts of a group of copies.
+    members = label(links, "within_parts")
+    few = F.row_number().over(Window.partitionBy("large", "known").orderBy(F.xxhash64("set_id"))) <= BRANCHES
+    samples = members.withColumn("few", few).filter("few").join(largest(members), "large")
+    ways = F.pmod(F.xxhash64("known"), F.ceil(F.count("*").over(Window.partitionBy("large")) / BLOCK))
+    guest = F.col("known") == F.col("main")
+    samples = samples.withColumns({"guest": guest, "ways": F.ceil(F.count("*").over(Window.partitionBy("large")) / BLOCK), "way": ways})
+    hosts = samples.filter("not guest").drop("ways")
+    guests = samples.filter("guest").withColumn("way", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ways") - 1))).drop("ways")
+    met = hosts.unionByName(guests).select("set_id", "first_doc", "known", "guest", "large", "way")
+    links = links.union(_link(texts, met, scratch, "samples"))
+
+    # Sets outside the largest part visit every block of their group, so no pair is left out.
+    members = label(links, "sampled_parts")
+    apart = members.join(largest(members), "large").filter("known != main")
+    ways = apart.groupBy("large").agg(F.ceil(F.count("*") / BLOCK).alias("ways"))
+    visits = apart.join(ways, "large").withColumn("way", F.pmod(F.xxhash64("set_id"), "ways")).select("set_id", "first_doc", "known", "large", "way")
+    visits = visits.join(members.select("large", "block").distinct(), "large").withColumn("guest", F.lit(True))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("ways") - 1))
+    hosts = members.join(ways, "large").withColumn("way", every).drop("ways").withColumn("guest", F.lit(False))
+    return links.union(_link(texts, hosts.unionByName(visits), scratch, "apart"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -304,18 +339,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     places = described.agg(F.sum("n_shingles")).first()[0] or 0
     common = described.select(F.inline("common")).groupBy("shingle").agg(F.sum("times").alias("times"))
     common = common.filter(F.col("times") > places / _COMMON).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    # Shingles where the same sets meet are one place.
     met = Window.partitionBy("shingle")
     meeting = (
         _meeting_places(texts, np.sort(common))
-        .withColumn("alone", F.min("set_id").over(met) == F.max("set_id").over(met))
-        .filter("not alone")
-        .select("shingle", "set_id")
+        .repartition("shingle")
+        .dropDuplicates(["shingle", "set_id"])
+        .withColumns({"sets": F.count("*").over(met), "place": F.bit_xor(F.xxhash64("set_id")).over(met)})
+        .filter("sets > 1")
+        .select("place", "set_id")
         .distinct()
     )
     candidates = _candidate_links(meeting.join(classes.select("set_id", "n_shingles", "sketch"), "set_id"))
     groups = connected_components(candidates, scratch, "candidates").toDF("set_id", "component")
-    wanted = scratch.keep(groups.join(classes.select("set_id", "first_doc"), "set_id"), "wanted")
-    links = _exact_links(_with_shingles(texts, wanted), scratch)
+    links = _exact_links(texts, groups.join(classes.select("set_id", "first_doc"), "set_id"), scratch)
     linked = connected_components(links, scratch, "links").toDF("set_id", "component")
     reached = linked.join(classes.select("set_id", "first_doc"), "set_id")
     smallest = reached.groupBy("component").agg(F.min("first_doc").alias("component_id"))
@@ -337,20 +374,3 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"))
     rows = rows.join(first, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
     return rows.dropDuplicates(["doc_id", "text_hash"]).select("document.*")
-
-
-def _with_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id, component and ``shingles`` (64-bit hashes, sorted) of the wanted sets, read from their first documents."""
-
-    def coarse(doc: str) -> Column:
-        return F.pmod(F.xxhash64(doc), F.lit(_COARSE))
-
-    likely = texts.join(F.broadcast(wanted.select(coarse("first_doc").alias("coarse")).distinct()), coarse("doc_id") == F.col("coarse"), "left_semi")
-    found = likely.join(wanted, F.col("doc_id") == F.col("first_doc"))
-
-    def read(texts: list[bytes], batch: pa.RecordBatch) -> dict[str, object]:
-        sets = [s.tobytes() for s in shingle_sets(texts)]
-        return {"set_id": batch.column("set_id"), "component": batch.column("component"), "shingles": sets}
-
-    kind = "set_id long, component long, shingles binary"
-    return map_texts(found.select("text", "set_id", "component"), read, kind)

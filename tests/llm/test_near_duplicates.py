@@ -43,6 +43,7 @@ def test_equals_all_pairs(spark, monkeypatch, block):
             rows.append((base * 40 + i, " ".join(copy)))
     rows += [(1000 + i, " ".join(words(rng, 40) + line)) for i in range(60)]
     rows += [rows[20], (2000, rows[21][1]), (2001, rows[21][1].upper())]
+    rows += [(1000, rows[40][1]), (1000, rows[90][1])]  # one id with several texts
     rng.shuffle(rows)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_shingles int").repartition(4)
     assert sorted(map(tuple, nd.near_duplicates(docs).collect())) == brute_force(rows)
