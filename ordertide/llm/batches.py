@@ -7,9 +7,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordertide.llm.hashing import chunks
 
+#: At most so many coarse keys are broadcast.
+_COARSE = 1 << 20
+
 #: Computes columns (name to array or list) from the texts of a slice and the slice itself.
 Compute = Callable[[list[bytes], pa.RecordBatch], dict[str, object]]
 
@@ -32,3 +36,15 @@ def map_texts(documents: DataFrame, compute: Compute, schema: str, text: str = "
                 )
 
     return documents.mapInArrow(run, schema)
+
+
+def with_coarse_key(documents: DataFrame, wanted: DataFrame, among: bool = True) -> DataFrame:
+    """The documents whose coarse key is that of a ``doc_id`` in ``wanted``, or all others.
+
+    Sorts out most texts before a join by doc_id moves them.  Keys are few
+    enough to broadcast, so documents may share one: where ``among`` is true
+    some come along that are not wanted, but never are wanted ones left out.
+    """
+    key = F.pmod(F.xxhash64("doc_id"), F.lit(_COARSE))
+    keys = F.broadcast(wanted.select(key.alias("coarse_key")).distinct())
+    return documents.join(keys, key == F.col("coarse_key"), "left_semi" if among else "left_anti")

@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import map_texts, text_bytes
+from ordertide.llm.batches import map_texts, text_bytes, with_coarse_key
 from ordertide.llm.components import connected_components
 from ordertide.llm.hashing import mix, word_hashes
 from ordertide.session import Scratch
@@ -34,8 +34,6 @@ BLOCK, BRANCHES = 128, 8
 _SKETCH = 128
 #: Common shingles told to all tasks are at most so many, each held by more than one in as many of all places.
 _COMMON = 1_000_000
-#: Texts are looked up by coarse keys first: at most so many are broadcast.
-_COARSE = 1 << 20
 
 _FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -252,12 +250,7 @@ def _link(texts: DataFrame, rows: DataFrame, scratch: Scratch, name: str) -> Dat
     rows = scratch.keep(rows, f"{name}_rows")
     block = [c for c in rows.columns if c not in ("set_id", "first_doc", "known", "guest")]
 
-    def coarse(doc: str) -> Column:
-        return F.pmod(F.xxhash64(doc), F.lit(_COARSE))
-
-    # A coarse key of bounded number drops most other texts before the join.
-    keys = F.broadcast(rows.select(coarse("first_doc").alias("coarse")).distinct())
-    likely = texts.join(keys, coarse("doc_id") == F.col("coarse"), "left_semi").withColumnRenamed("doc_id", "first_doc")
+    likely = with_coarse_key(texts, rows.select(F.col("first_doc").alias("doc_id"))).withColumnRenamed("doc_id", "first_doc")
     read = likely.join(rows, "first_doc").groupBy(*block).applyInArrow(_link_blocks, "a long, b long")
     return scratch.keep(read, name)
 

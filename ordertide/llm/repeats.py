@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import map_texts
+from ordertide.llm.batches import map_texts, with_coarse_key
 from ordertide.llm.hashing import RangeHasher
 from ordertide.session import Scratch
 
@@ -108,7 +108,7 @@ def _partly_repeated(texts: DataFrame, contents: DataFrame) -> DataFrame:
         }
 
     schema = "doc_id long, text_hash int, string long, first int, start int"
-    found = map_texts(texts.join(by_text, _DOC), strings, schema)
+    found = map_texts(with_coarse_key(texts, runs).join(by_text, _DOC), strings, schema)
     found = found.withColumn("times", F.count("*").over(Window.partitionBy("string"))).filter("times > 1 and first >= 0")
     return found.groupBy(*_DOC, "first").agg(F.min("start").alias("start"), F.max("start").alias("last")).select(*_DOC, "start", "last")
 
@@ -145,7 +145,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     their texts repeat.  Other columns are ignored.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(documents).select(F.struct(*_DOC).alias("of"), "spans")
+    scratch = Scratch(documents.sparkSession, "removal")
+    found = scratch.keep(repeated_spans(documents), "spans")
+    spans = found.select(F.struct(*_DOC).alias("of"), "spans")
     same = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")).eqNullSafe(F.col("of"))
 
     def cut(texts: list[bytes], batch: pa.RecordBatch) -> dict[str, object]:
@@ -165,7 +167,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         }
 
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return map_texts(documents.join(spans, same, "left").select("doc_id", "text", "spans"), cut, schema)
+    likely = with_coarse_key(documents, found).join(spans, same, "left").select("doc_id", "text", "spans")
+    whole = with_coarse_key(documents, found, among=False)
+    untouched = whole.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.expr("cast(array() as array<struct<start:long,end:long>>)").alias("removed"),
+        F.col("text").cast("binary").alias("kept"),
+    )
+    return map_texts(likely, cut, schema).union(untouched)
 
 
 def repeat_digests(documents: DataFrame) -> DataFrame:
