@@ -32,7 +32,7 @@ FREQUENT, ENDINGS = 1024, 256
 _ITEMS = FREQUENT + ENDINGS + 1
 _END_ITEM = _ITEMS - 1
 #: Words whose counts every task holds: 16 bytes each.  The counts of all others are joined.
-LOOKED_UP = 1 << 20
+LOOKED_UP = 1 << 18
 #: Stands for the end of a text among word hashes.
 _END_WORD = -1
 #: Weight of a class's overall share against what follows the class before.
@@ -165,21 +165,32 @@ def _neighbours(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
         for pair, _, n in _merged(batches, count):
             yield pa.RecordBatch.from_pydict({"pair": pair, "n": n})
 
-    found = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(_ITEMS * _ITEMS)
-    table[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(_ITEMS, _ITEMS)
 
 
+def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``LOOKED_UP`` of the most frequent words, sorted, and their counts."""
+    size = F.floor(8 * F.log2("n"))
+    left, least = LOOKED_UP, None
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # a few hundred sizes
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["size"]
+    found = counts.filter(F.lit(False) if least is None else size >= least).select("word", "n").toArrow()
+    word, n = found["word"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(word)
+    return word[order], n[order]
+
+
 def train_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
     """Fit the model on all training texts; ``counts`` is the stored table of their word counts."""
     total = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toPandas()
-    word, ending, n = (top[c].to_numpy(np.int64) for c in ("word", "ending", "n"))
-    chosen = np.lexsort((word, -n))
-    chosen = chosen[word[chosen] != _END_WORD][:FREQUENT]
-    chosen = chosen[np.argsort(word[chosen])]
-    frequent = word[chosen]
+    top = counts.filter(F.col("word") != _END_WORD).orderBy(F.desc("n"), "word").limit(FREQUENT).orderBy("word").collect()
+    frequent = np.array([r["word"] for r in top], dtype=np.int64)
 
     pairs = _neighbours(texts, frequent)
     class_of = exchange_classes(pairs)
@@ -192,13 +203,11 @@ def train_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
     distinct = np.zeros(_ITEMS)
     for row in counts.groupBy("ending").count().collect():  # one row per ending
         distinct[row["ending"]] = row["count"]
-    distinct -= np.bincount(ending[chosen], minlength=_ITEMS)
+    distinct -= np.bincount(np.array([r["ending"] for r in top], dtype=np.int64), minlength=_ITEMS)
     distinct[: len(frequent)] = 1
     room = between.sum(axis=0) + member.T @ distinct + 1
-    by_word = np.argsort(word)
-    return ClassModel(
-        frequent, class_of, np.log10(follows), np.log10(room), word[by_word], n[by_word], int(total["n"]), int(total["distinct"])
-    )
+    known = _most_frequent(counts)
+    return ClassModel(frequent, class_of, np.log10(follows), np.log10(room), *known, int(total["n"]), int(total["distinct"]))
 
 
 def _score_known(texts: DataFrame, model: ClassModel) -> DataFrame:

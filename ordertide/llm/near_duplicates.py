@@ -331,7 +331,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     places = described.agg(F.sum("n_shingles")).first()[0] or 0
     common = described.select(F.inline("common")).groupBy("shingle").agg(F.sum("times").alias("times"))
-    common = common.filter(F.col("times") > places / _COMMON).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    common = common.filter(F.col("times") > places / _COMMON).select("shingle").toArrow()["shingle"].to_numpy()
     # Shingles where the same sets meet are one place.
     met = Window.partitionBy("shingle")
     meeting = (
