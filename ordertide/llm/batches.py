@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.hashing import chunks
-
+#: Bytes of text handled at once; a longer text is handled on its own.
+RUN_BYTES = 1 << 18
 #: At most so many coarse keys are broadcast.
 _COARSE = 1 << 20
 
@@ -23,14 +24,25 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
-def map_texts(documents: DataFrame, compute: Compute, schema: str, text: str = "text") -> DataFrame:
-    """One row per result of ``compute``, called on runs of rows whose texts together hold about a megabyte."""
+def text_runs(batch: pa.RecordBatch, size: int = RUN_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Runs of rows whose texts together hold about ``size`` bytes, at least one row each, with their texts."""
+    first, held = 0, 0
+    lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+    for i, length in enumerate([*lengths, size]):
+        if i > first and (held + length > size or i == len(lengths)):
+            rows = batch.slice(first, i - first)
+            yield rows, text_bytes(rows.column("text"))
+            first, held = i, 0
+        held += length
+
+
+def map_texts(documents: DataFrame, compute: Compute, schema: str, size: int = RUN_BYTES) -> DataFrame:
+    """All rows that ``compute`` makes from runs of documents of about ``size`` bytes of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_bytes(batch.column(text))
-            for a, b in chunks(texts):
-                made = compute(texts[a:b], batch.slice(a, b - a))
+            for rows, texts in text_runs(batch, size):
+                made = compute(texts, rows)
                 yield pa.RecordBatch.from_pydict(
                     {k: pa.array(v) if isinstance(v, (list, np.ndarray)) else v for k, v in made.items()}
                 )

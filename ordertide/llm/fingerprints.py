@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import text_bytes
-from ordertide.llm.hashing import BYTE_VALUES, RangeHasher, chunks
+from ordertide.llm.batches import text_bytes, text_runs
+from ordertide.llm.hashing import BYTE_VALUES, RangeHasher
 
 #: Bytes in a chunk: at least, wanted, at most.  The gear hash covers as many bytes as the smallest chunk.
 SMALLEST, WANTED, LARGEST = 16, 32, 128
@@ -110,10 +110,8 @@ def compare_versions(documents: DataFrame, versions: dict[str, str]) -> DataFram
 
     def run(batches):
         for batch in batches:
-            texts = text_bytes(batch.column("text"))
-            for a, b in chunks(texts):
-                part = batch.slice(a, b - a)
-                own = fingerprints(texts[a:b])
+            for part, texts in text_runs(batch):
+                own = fingerprints(texts)
                 made = {c: part.column(c) for c in kept} | {"fingerprint": pa.array(own)}
                 for column, share in versions.items():
                     other = fingerprints(text_bytes(part.column(column)))

@@ -7,15 +7,13 @@ never on the batch, the task or the process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 #: Base of the polynomial hash (odd, so it has an inverse modulo 2**64).
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-#: Bytes hashed at once; a longer text is hashed on its own.
-CHUNK_BYTES = 1 << 20
+#: Powers are kept for buffers up to this size.
+_KEPT_POWERS = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -34,10 +32,10 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, length: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < length:
-        table = np.full(max(length, 2 * CHUNK_BYTES), base, dtype=np.uint64)
+        table = np.full(max(length, _KEPT_POWERS), base, dtype=np.uint64)
         table[0] = 1
         table = np.cumprod(table)
-        if length <= 2 * CHUNK_BYTES:
+        if length <= _KEPT_POWERS:
             _powers[base] = table
     return table[:length]
 
@@ -54,18 +52,6 @@ class RangeHasher:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start] + (end - start).astype(np.uint64))
 
 
-def chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that together hold about ``CHUNK_BYTES`` bytes, at least one text each."""
-    first, held = 0, 0
-    for i, text in enumerate(texts):
-        if i > first and held + len(text) > CHUNK_BYTES:
-            yield first, i
-            first, held = i, 0
-        held += len(text) + 1
-    if first < len(texts):
-        yield first, len(texts)
-
-
 def find_words(texts: list[bytes]) -> tuple[RangeHasher, np.ndarray, np.ndarray, np.ndarray]:
     """All words of the texts: a hasher over them, their starts and ends, and where each text's words begin (one more entry: the end).
 

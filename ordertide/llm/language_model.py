@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import map_texts, text_bytes
-from ordertide.llm.hashing import chunks, find_words
+from ordertide.llm.batches import map_texts, text_runs
+from ordertide.llm.hashing import find_words
 from ordertide.session import Scratch
 
 CLASSES = 48
@@ -128,8 +128,7 @@ class ClassModel:
 def _merged(batches: Iterator[pa.RecordBatch], count) -> Iterator[tuple[np.ndarray, ...]]:
     """Sums of what ``count`` finds in the texts of each batch: keys, and one column that goes with the key."""
     for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        found = [count(texts[a:b]) for a, b in chunks(texts)]
+        found = [count(texts) for _, texts in text_runs(batch)]
         if found:
             keys, extra, n = (np.concatenate(x) for x in zip(*found))
             unique, first, place = np.unique(keys, return_index=True, return_inverse=True)

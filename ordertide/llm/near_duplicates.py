@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import map_texts, text_bytes, with_coarse_key
+from ordertide.llm.batches import RUN_BYTES, map_texts, text_bytes, with_coarse_key
 from ordertide.llm.components import connected_components
 from ordertide.llm.hashing import mix, word_hashes
 from ordertide.session import Scratch
@@ -323,7 +323,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "near_duplicates")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     kind = "doc_id long, n_shingles long, set_id long, sketch binary, common array<struct<shingle:long,times:long>>"
-    described = scratch.keep(map_texts(texts, _describe, kind), "described")
+    described = scratch.keep(map_texts(texts, _describe, kind, 4 * RUN_BYTES), "described")
     classes = described.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
