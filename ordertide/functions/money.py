@@ -48,11 +48,28 @@ def round_half_up(c: Column | str, digits: int) -> Column:
     """Round a decimal value with halves away from zero.
 
     Spark rounds decimals half-up; apply this to decimal columns (exact
-    sums or exact ratios), not to doubles, whose halves are rarely exact.
+    sums), not to doubles, whose halves are rarely exact.
     """
     return F.round(_col(c), digits)
 
 
-def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """Decimal numerator over an integer count, as a decimal (null on zero)."""
-    return F.try_divide(numerator, denominator.cast("decimal(20,0)"))
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """An exact sum over a count as a double, not rounded (null on zero)."""
+    return F.try_divide(to_double(numerator), to_double(denominator))
+
+
+def rounded_ratio(numerator: Column | str, denominator: Column | str, digits: int, half_even: bool = False) -> Column:
+    """An exact sum (not negative) over a count, rounded once; null on zero.
+
+    Halves go up, or to the even digit.  Whether a value is a half is decided
+    by the remainder of the division, so values just beside one are safe.
+    """
+    scaled = _col(numerator).cast("decimal(28,6)") * F.lit(10**digits).cast("decimal(5,0)")
+    count = _col(denominator).cast("decimal(12,0)")
+    near = F.floor(F.try_divide(scaled, count)).cast("decimal(24,0)")
+    over = (near * count > scaled).cast("int")  # the quotient itself was rounded up to a whole number
+    whole = near - over
+    twice = (scaled - whole * count) * 2
+    half_up = (whole % 2 == 1) if half_even else F.lit(True)
+    up = ((twice > count) | ((twice == count) & half_up)).cast("int")
+    return to_double(whole + up) / 10**digits

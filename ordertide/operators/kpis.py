@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ordertide.functions.money import exact_ratio, money_sum, round_half_up, to_double
+from ordertide.functions.money import money_sum, rounded_ratio, to_double
 from ordertide.functions.parse import utc_day
 from ordertide.operators.clean import CLEAN_ORDERS_SQL
 
@@ -46,7 +46,7 @@ def daily_kpis(orders: DataFrame, sort: bool = True) -> DataFrame:
             to_double("revenue_exact").alias("revenue"),
             "orders",
             "active_users",
-            to_double(round_half_up(exact_ratio(F.col("revenue_exact"), F.col("orders")), 2)).alias(
+            rounded_ratio("revenue_exact", "orders", 2).alias(
                 "aov"
             ),
         )

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import (
-    exact_ratio,
     money_sum,
+    ratio,
     round_half_up,
+    rounded_ratio,
     to_double,
     total_sum,
 )
@@ -152,7 +153,7 @@ def rfm_cells(scores: DataFrame) -> DataFrame:
     cells = scores.groupBy("R", "F").agg(
         total_sum("monetary").alias("spend"), F.count(F.lit(1)).alias("users")
     )
-    return cells.select("R", "F", to_double(exact_ratio(F.col("spend"), F.col("users"))).alias("avg_M"), "users")
+    return cells.select("R", "F", ratio("spend", "users").alias("avg_M"), "users")
 
 
 def rfm_heatmap(scores: DataFrame) -> DataFrame:
@@ -165,10 +166,10 @@ def rfm_heatmap(scores: DataFrame) -> DataFrame:
     cells = scores.groupBy("R", "F").agg(
         total_sum("monetary").alias("spend"), F.count(F.lit(1)).alias("users")
     )
-    rounded = F.bround(exact_ratio(F.col("spend"), F.col("users")), 0)
+    rounded = rounded_ratio("spend", "users", 0, half_even=True)
     grid = cells.groupBy("R").agg(
         *[
-            F.max(F.when(F.col("F") == k, to_double(rounded))).alias(f"F{k}")
+            F.max(F.when(F.col("F") == k, rounded)).alias(f"F{k}")
             for k in range(1, 6)
         ]
     )
@@ -222,7 +223,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
         "segment",
         "users",
         to_double("spend").alias("monetary"),
-        to_double(exact_ratio(F.col("spend"), F.col("users"))).alias("avg_monetary"),
+        ratio("spend", "users").alias("avg_monetary"),
     )
 
 

@@ -42,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            if not sc.master.startswith("local["):
+            if sc.master.split("[")[0] != "local":
                 raise RuntimeError(
                     "spark.checkpoint.dir is not set; jobs that persist intermediate "
                     "tables need a shared folder on the cluster"
