@@ -21,6 +21,7 @@ from ordertide.operators import kpis as K
 from ordertide.operators import rfm as R
 from ordertide.operators import selections as S
 from ordertide.operators import trends as T
+from ordertide.operators.reliance import category_reliance_on_top_customers, customer_category_spend
 from ordertide.plans.materialize import checkpointed
 from ordertide.sources.feed import read_feed_files, read_order_feed, read_report_filters, scan_order_feed
 
@@ -269,6 +270,10 @@ def category_crossovers_job(spark: SparkSession, root: str) -> DataFrame:
     return T.category_crossovers(_daily(spark, root), _by_category(spark, root))
 
 
+def category_reliance_on_top_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    return category_reliance_on_top_customers(checkpointed(customer_category_spend(_clean(spark, root))))
+
+
 def promo_reliance_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     from ordertide.operators.promo import promo_reliance_by_category
 
