@@ -24,7 +24,7 @@ from ordertide.llm.ranking import place_rows, rank_placed
 from ordertide.session import Scratch
 
 #: How byte-level BPE splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
 _SWEEPS = 60
 
@@ -48,10 +48,10 @@ def cut_documents(documents: DataFrame, rank_file: str, window: int = 2048, end_
         ranks = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(texts: list[bytes], batch: pa.RecordBatch) -> dict[str, object]:
-        encode = tokenizer(ranks.value).encode
+        encode = tokenizer(ranks.value).encode_to_numpy
         made = {"row": [], "start": [], "length": [], "ids": [], "doc_tokens": []}
         for row, text in enumerate(texts):
-            ids = np.array([*encode(text.decode(), allowed_special="all"), end_id], dtype="<u4")
+            ids = np.append(encode(text.decode(), allowed_special="all"), end_id).astype("<u4")
             for start in range(0, len(ids), window):
                 piece = ids[start : start + window]
                 for column, value in zip(made, (row, start, len(piece), piece.tobytes(), len(ids))):
@@ -111,9 +111,12 @@ def assign_sequences(pieces: DataFrame, window: int = 2048) -> DataFrame:
     stay, but those named sequence_id, offset, part, place or rank are replaced
     or dropped.  Repeated rows are pieces of their own.
     """
-    pieces = pieces.drop("sequence_id", "offset", "part", "place", "rank")
+    scratch = Scratch(pieces.sparkSession, "packing")
+    # Range partitioning reads its input twice, so the pieces are stored before it: texts are tokenised once.
+    pieces = scratch.keep(pieces.drop("sequence_id", "offset", "part", "place", "rank"), "cut")
     order = [F.xxhash64("doc_id", "start"), F.col("doc_id"), F.col("start")]
-    placed = place_rows(pieces, "length", order, Scratch(pieces.sparkSession, "packing"), "pieces")
+    placed = place_rows(pieces, "length", order, scratch, "pieces")
+    scratch.drop("cut")
     counts = np.zeros(window + 1, dtype=np.int64)
     for row in placed.groupBy("length").count().collect():  # at most one row per length
         counts[row["length"]] = row["count"]
