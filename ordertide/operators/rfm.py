@@ -65,12 +65,17 @@ def recency_days(anchor: Column, last_ts: Column) -> Column:
 
 
 def customer_metrics(orders: DataFrame) -> DataFrame:
-    """One row per customer: user_id, last_ts, frequency, monetary, recency_days.
+    """One row per customer: user_id, last_ts, frequency, monetary, recency_days."""
+    return with_recency(per_customer(orders))
 
-    The anchor is the largest last order time, computed from the per-customer
-    rows (far fewer than orders) as a scalar subquery evaluated once.
+
+def with_recency(users: DataFrame) -> DataFrame:
+    """:func:`per_customer` rows with recency_days.
+
+    The anchor is the largest last order time, a scalar subquery over the same
+    rows; store them first where computing them again would read the orders
+    again.
     """
-    users = per_customer(orders)
     anchor = users.agg(F.max("last_ts")).scalar()
     return users.select(
         "user_id",

@@ -43,7 +43,7 @@ def category_volatility(by_category: DataFrame) -> DataFrame:
         "days",
         "mean_revenue",
         "stddev_revenue",
-        (F.col("stddev_revenue") / F.col("mean_revenue")).alias("cv"),
+        F.try_divide("stddev_revenue", "mean_revenue").alias("cv"),
     )
 
 
@@ -78,8 +78,8 @@ def category_share_volatility(by_category: DataFrame) -> DataFrame:
     grand = s.agg(F.sum("total")).scalar()
     return s.select(
         "category",
-        (to_double("total") / to_double(grand)).alias("share"),
-        (F.col("stddev_revenue") / F.col("mean_revenue")).alias("cv"),
+        F.try_divide(to_double("total"), to_double(grand)).alias("share"),
+        F.try_divide("stddev_revenue", "mean_revenue").alias("cv"),
     )
 
 

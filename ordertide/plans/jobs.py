@@ -5,15 +5,14 @@ Parquet (see :mod:`ordertide.sources.feed`).  Every job reads them whole and
 returns a lazy DataFrame of its result, except the refresh jobs, which write
 tables and return a report of what they stored.
 
-Jobs that score customers checkpoint the per-customer table once, so the
-recency anchor, the cutoffs and the scoring pass read it back instead of
-re-parsing the feed three times.
+Jobs that need an aggregate of the orders more than once (customers with their
+recency anchor, daily tables with their date bounds) checkpoint it when they
+are called and read it back, so each job reads and parses the feed once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordertide.operators import clean as C
 from ordertide.operators import feed_quality as Q
@@ -35,7 +34,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
-    return checkpointed(R.customer_metrics(_clean(spark, root)))
+    return R.with_recency(checkpointed(R.per_customer(_clean(spark, root))))
 
 
 def _scores(spark: SparkSession, root: str, relative_error: float = 0.0) -> DataFrame:
@@ -44,15 +43,16 @@ def _scores(spark: SparkSession, root: str, relative_error: float = 0.0) -> Data
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
-    return K.daily_kpis(_clean(spark, root), sort=False)
+    return checkpointed(K.daily_kpis(_clean(spark, root), sort=False))
 
 
 def _by_category(spark: SparkSession, root: str) -> DataFrame:
-    return K.category_daily(_clean(spark, root), sort=False)
+    return checkpointed(K.category_daily(_clean(spark, root), sort=False))
 
 
-def _bounds(spark: SparkSession, root: str) -> DataFrame:
-    return K.date_bounds(_clean(spark, root))
+def _selected(spark: SparkSession, root: str, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a selection report takes: the saved selections, stored rows with a date, and the rows' date bounds."""
+    return read_report_filters(spark, root), rows, S.day_bounds(rows)
 
 
 # Cleaning and the feed
@@ -66,10 +66,6 @@ def clean_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return _clean(spark, root)
 
 
-def rejected_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    return C.rejected_orders(read_order_feed(spark, root))
-
-
 def reject_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return C.reject_counts(C.rejected_orders(read_order_feed(spark, root)))
 
@@ -118,7 +114,7 @@ def payment_mix_by_day_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_bounds_job(spark: SparkSession, root: str) -> DataFrame:
-    return _bounds(spark, root)
+    return K.date_bounds(_clean(spark, root))
 
 
 def category_list_job(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +129,7 @@ def daily_active_users_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.customer_metrics(_clean(spark, root))
+    return _metrics(spark, root)
 
 
 def recency_anchor_job(spark: SparkSession, root: str) -> DataFrame:
@@ -184,47 +180,47 @@ def segment_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return S.kpi_summary(read_report_filters(spark, root), _daily(spark, root), _bounds(spark, root))
+    return S.kpi_summary(*_selected(spark, root, _daily(spark, root)))
 
 
 def kpi_display_job(spark: SparkSession, root: str) -> DataFrame:
-    return S.kpi_display(read_report_filters(spark, root), _daily(spark, root), _bounds(spark, root))
+    return S.kpi_display(*_selected(spark, root, _daily(spark, root)))
 
 
 def revenue_by_day_job(spark: SparkSession, root: str) -> DataFrame:
-    return S.revenue_by_day(read_report_filters(spark, root), _daily(spark, root), _bounds(spark, root))
+    return S.revenue_by_day(*_selected(spark, root, _daily(spark, root)))
 
 
 def category_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    t = S.category_trend(read_report_filters(spark, root), _by_category(spark, root), _bounds(spark, root))
+    t = S.category_trend(*_selected(spark, root, _by_category(spark, root)))
     return t.select("filter_id", "date", "category", "revenue")
 
 
 def category_share_job(spark: SparkSession, root: str) -> DataFrame:
-    return S.category_share(read_report_filters(spark, root), _by_category(spark, root), _bounds(spark, root))
+    return S.category_share(*_selected(spark, root, _by_category(spark, root)))
 
 
 def kpi_summary_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return S.kpi_summary_by_category(read_report_filters(spark, root), _clean(spark, root), _bounds(spark, root))
+    cells = checkpointed(S.customer_category_days(_clean(spark, root)))
+    return S.kpi_summary_by_category(*_selected(spark, root, cells))
 
 
 def unique_users_in_range_job(spark: SparkSession, root: str) -> DataFrame:
-    return S.unique_users_in_range(read_report_filters(spark, root), _clean(spark, root), _bounds(spark, root))
+    days = checkpointed(S.user_days(_clean(spark, root)))
+    return S.unique_users_in_range(*_selected(spark, root, days))
 
 
 def unique_users_in_range_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    o = _clean(spark, root)
-    return S.unique_users_in_range_approx(
-        read_report_filters(spark, root), K.daily_user_sketches(o), K.date_bounds(o)
-    )
+    sketches = checkpointed(K.daily_user_sketches(_clean(spark, root)))
+    return S.unique_users_in_range_approx(*_selected(spark, root, sketches))
 
 
 def category_mix_shift_job(spark: SparkSession, root: str) -> DataFrame:
-    return S.category_mix_shift(read_report_filters(spark, root), _by_category(spark, root), _bounds(spark, root))
+    return S.category_mix_shift(*_selected(spark, root, _by_category(spark, root)))
 
 
 def aov_mix_effect_job(spark: SparkSession, root: str) -> DataFrame:
-    return S.aov_mix_effect(read_report_filters(spark, root), _by_category(spark, root), _bounds(spark, root))
+    return S.aov_mix_effect(*_selected(spark, root, _by_category(spark, root)))
 
 
 # Trends
@@ -267,7 +263,8 @@ def revenue_change_decomposition_job(spark: SparkSession, root: str) -> DataFram
 
 
 def category_crossovers_job(spark: SparkSession, root: str) -> DataFrame:
-    return T.category_crossovers(_daily(spark, root), _by_category(spark, root))
+    by_category = _by_category(spark, root)
+    return T.category_crossovers(by_category.select("date").distinct(), by_category)
 
 
 def category_reliance_on_top_customers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -284,6 +281,3 @@ def order_merge_latest_job(spark: SparkSession, root: str) -> DataFrame:
     from ordertide.plans.merge import merge_in_landing_batches
 
     return merge_in_landing_batches(spark, root)
-
-
-__all__ = [n for n in dir() if n.endswith("_job")] + ["F"]

@@ -344,7 +344,7 @@ def dashboard_panels(spark: SparkSession, root: str, filters: DataFrame) -> Data
     daily = read_table(spark, root, "kpis_by_day")
     by_category = read_table(spark, root, "category_daily")
     scores = read_table(spark, root, "rfm_scores")
-    bounds = daily.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+    bounds = S.day_bounds(daily)
     summary = S.kpi_summary(filters, daily, bounds)
     header = summary.select(
         "filter_id",

@@ -9,8 +9,6 @@ schema: values that do not parse become null.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,26 +48,8 @@ RAW_FEED_SCHEMA = T.StructType(
 
 
 def read_order_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered lines, spread over the session's cores when under-split."""
-    return spread(read_table(spark, root, "order_feed"))
-
-
-def spread(feed: DataFrame) -> DataFrame:
-    """Deal under-split input round-robin to every core before parsing.
-
-    A large feed arrives in many splits and is returned unchanged.  A small
-    file with one row group is read by a single task; parsing every line
-    there would leave the other cores idle, so its lines are dealt out
-    first.  The count of delivered lines is recorded as an observed metric
-    (``feed_lines_*``); the observation also keeps the parsing filters after
-    the exchange instead of letting the optimizer move them into the scan
-    task.
-    """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= cores:
-        return feed
-    name = f"feed_lines_{uuid.uuid4().hex}"
-    return feed.repartition(cores).observe(name, F.count(F.lit(1)).alias("lines"))
+    """The delivered lines."""
+    return read_table(spark, root, "order_feed")
 
 
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:

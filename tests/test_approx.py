@@ -30,7 +30,7 @@ def test_daily_active_users_within_five_percent(tables):
 def test_unique_users_in_range_within_five_percent(tables):
     orders, filters = tables
     b = K.date_bounds(orders)
-    exact = {r.filter_id: r.users for r in S.unique_users_in_range(filters, orders, b).collect()}
+    exact = {r.filter_id: r.users for r in S.unique_users_in_range(filters, S.user_days(orders), b).collect()}
     est = {r.filter_id: r.users_est for r in S.unique_users_in_range_approx(filters, K.daily_user_sketches(orders), b).collect()}
     assert set(est) == set(exact)
     for f, n in exact.items():
@@ -72,5 +72,5 @@ def test_aov_mix_effect_adds_up(spark, tables):
     )
     rows = S.aov_mix_effect(d, cat, b).collect()
     total = sum(r.mix_effect + r.rate_effect for r in rows)
-    summary = {r.filter_id: r.aov for r in S.kpi_summary_by_category(d, orders, b).collect()}
+    summary = {r.filter_id: r.aov for r in S.kpi_summary_by_category(d, S.customer_category_days(orders), b).collect()}
     assert total == pytest.approx(summary[47] - summary[37], rel=1e-9, abs=1e-6)

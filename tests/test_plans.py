@@ -1,8 +1,14 @@
 """The physical plans have the shape the library relies on."""
 
+import datetime
+
+import pytest
+
 from ordertide.operators import clean as C
 from ordertide.operators import kpis as K
 from ordertide.operators import rfm as R
+from ordertide.operators import selections as S
+from ordertide.plans import jobs
 from ordertide.sources.tables import read_table
 
 
@@ -40,3 +46,31 @@ def test_field_parsers_run_once_per_line(spark, data_dir):
         p = plan(df)
         assert p.count("RLIKE(order_id") == 1
         assert p.count("RLIKE(amount") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.customer_metrics_job,
+        jobs.kpi_summary_job,
+        jobs.category_share_job,
+        jobs.kpi_summary_by_category_job,
+        jobs.unique_users_in_range_job,
+        jobs.revenue_trend_slope_job,
+        jobs.category_crossovers_job,
+    ],
+)
+def test_jobs_do_not_parse_the_feed_again(spark, data_dir, job):
+    assert "RLIKE" not in plan(job(spark, str(data_dir / "sf0.001")))
+
+
+def test_days_centuries_apart_add_only_their_own_rows(spark):
+    days = [datetime.date(1, 1, 1), datetime.date(2024, 2, 29), datetime.date(9999, 12, 31)]
+    rows = spark.createDataFrame([(d,) for d in days], "date date")
+    filters = spark.createDataFrame(
+        [(1, None, None), (2, days[1], days[1]), (3, days[2], days[0]), (4, None, days[1])],
+        "filter_id long, start_date date, end_date date",
+    )
+    found = S.in_ranges(rows, filters, S.day_bounds(rows)).collect()
+    expected = [(1, d) for d in days] + [(2, days[1])] + [(4, d) for d in days[:2]]
+    assert sorted((r.filter_id, r.date) for r in found) == expected
