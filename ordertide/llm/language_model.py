@@ -5,10 +5,12 @@ class that makes the training text likeliest, until few moves help (Martin,
 Liermann and Ney, 1998).  A word's probability is that of its class after the
 class before, times that of the word within its class; both are smoothed.
 
-Frequent words are clustered one by one, all others by their last letters, so
-the table of neighbours has a fixed size.  Counts cover every word of the
-training texts: the most frequent are looked up in each task, the rest are
-joined.
+The first classes come from the most frequent words, clustered one by one, and
+all others by their last letters.  Then every word is moved on its own: a table
+has for each word how often words of each class stand beside it, and tasks
+choose the class in which such neighbours are likeliest.  Counts and classes
+cover every word of the training texts: the most frequent are looked up in each
+task, the rest are joined.
 """
 
 from __future__ import annotations
@@ -18,20 +20,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import map_texts, text_runs
+from ordertide.llm.batches import RUN_BYTES, map_texts, text_runs
 from ordertide.llm.hashing import find_words
 from ordertide.session import Scratch
 
 CLASSES = 48
-#: Words clustered one by one, and groups of others by their last two bytes.
+#: For the first classes: words clustered one by one, and groups of others by their last two bytes.
 FREQUENT, ENDINGS = 1024, 256
 #: Items to cluster: frequent words, endings and, in a class of its own, the end of a text.
 _ITEMS = FREQUENT + ENDINGS + 1
 _END_ITEM = _ITEMS - 1
-#: Words whose counts every task holds: 16 bytes each.  The counts of all others are joined.
+#: How often neighbours are counted by their newest classes, and at most how often words then move.
+PASSES, _MOVES = 2, 10
+#: Words whose counts and classes every task holds: 20 bytes each.  Those of all others are joined.
 LOOKED_UP = 1 << 18
 #: Stands for the end of a text among word hashes.
 _END_WORD = -1
@@ -115,12 +120,12 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 12
 class ClassModel:
     """What every task needs to score texts; all parts have a fixed largest size."""
 
-    frequent: np.ndarray  # sorted word hashes
-    class_of: np.ndarray  # of each item
+    class_of: np.ndarray  # of each item; words that training lacks have the class of their ending
     follows: np.ndarray  # log10 probability of a class (column) after another (row)
     room: np.ndarray  # log10 of what a word's count + 1 is divided by, for each class
     known: np.ndarray  # sorted word hashes, the most frequent ones
     known_counts: np.ndarray
+    known_classes: np.ndarray
     train_tokens: int
     distinct: int
 
@@ -170,62 +175,183 @@ def _neighbours(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return table.reshape(_ITEMS, _ITEMS)
 
 
-def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``LOOKED_UP`` of the most frequent words, sorted, and their counts."""
+def _most_frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At most ``LOOKED_UP`` of the most frequent words, sorted, their counts and classes."""
     size = F.floor(8 * F.log2("n"))
     left, least = LOOKED_UP, None
-    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # a few hundred sizes
+    for row in words.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # a few hundred sizes
         left -= row["count"]
         if left < 0:
             break
         least = row["size"]
-    found = counts.filter(F.lit(False) if least is None else size >= least).select("word", "n").toArrow()
-    word, n = found["word"].to_numpy(), found["n"].to_numpy()
+    found = words.filter(F.lit(False) if least is None else size >= least).select("word", "n", "class").toArrow()
+    word, n, classes = (found[c].to_numpy() for c in ("word", "n", "class"))
     order = np.argsort(word)
-    return word[order], n[order]
+    return word[order], n[order], classes[order]
 
 
-def train_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Fit the model on all training texts; ``counts`` is the stored table of their word counts."""
-    total = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+def _first_classes(texts: DataFrame, counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """word, n and class of every word by its item, and the class of each item."""
     top = counts.filter(F.col("word") != _END_WORD).orderBy(F.desc("n"), "word").limit(FREQUENT).orderBy("word").collect()
     frequent = np.array([r["word"] for r in top], dtype=np.int64)
+    class_of = exchange_classes(_neighbours(texts, frequent))
+
+    @F.pandas_udf("int")
+    def item_class(word, ending):
+        import pandas as pd
+
+        return pd.Series(class_of[_items(word.to_numpy(), ending.to_numpy(), frequent)])
+
+    return counts.select("word", "n", item_class("word", "ending").alias("class")), class_of
+
+
+def _beside(texts: DataFrame, words: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """``words`` with how often each class stands beside a word: sides (class before, or CLASSES + class after) and times."""
+    known, _, classes = _most_frequent(words)
+    told = texts.sparkSession.sparkContext.broadcast((known, classes))
+
+    def count(texts: list[bytes]) -> dict[str, np.ndarray]:
+        known, classes = told.value
+        unique, after = np.unique(tokens(texts)[0], return_inverse=True)
+        before = np.concatenate([[np.searchsorted(unique, _END_WORD)], after[:-1]])
+        pairs, n = np.unique(before * len(unique) + after, return_counts=True)
+        before, after = np.divmod(pairs, len(unique))
+        word, other = np.concatenate([after, before]), np.concatenate([before, after])
+        side, n = np.repeat([0, CLASSES], len(pairs)), np.concatenate([n, n])
+        found = look_up(unique, known)[other]
+        far = found < 0
+        near = ~far
+        of = classes[found[near]] if len(known) else found[near]
+        sums, times = np.unique(word[near] * (2 * CLASSES) + side[near] + of, return_inverse=True)
+        return {
+            "word": unique[np.concatenate([sums // (2 * CLASSES), word[far]])],
+            "other": np.concatenate([np.zeros(len(sums), dtype=np.int64), unique[other[far]]]),
+            "joined": np.repeat([False, True], [len(sums), far.sum()]),
+            "side": np.concatenate([sums % (2 * CLASSES), side[far]]).astype(np.int32),
+            "n": np.concatenate([np.bincount(times, weights=n[near], minlength=len(sums)).astype(np.int64), n[far]]),
+        }
 
-    pairs = _neighbours(texts, frequent)
-    class_of = exchange_classes(pairs)
-    member = np.eye(CLASSES)[class_of]
-    between = member.T @ pairs @ member
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_runs(batch, 4 * RUN_BYTES):
+                yield pa.RecordBatch.from_pydict(count(texts))
+
+    rows = texts.mapInArrow(run, "word long, other long, joined boolean, side int, n long")
+    rows = scratch.keep(rows.groupBy("word", "other", "joined", "side").agg(F.sum("n").alias("times")), f"{name}_rows")
+    others = words.select(F.col("word").alias("other"), "class")
+    joined = rows.filter("joined").join(others, "other").select("word", (F.col("side") + F.col("class")).alias("side"), "times")
+    sides = rows.filter("not joined").select("word", "side", "times").union(joined)
+    sides = sides.groupBy("word", "side").agg(F.sum("times").alias("times"))
+    sides = sides.groupBy("word").agg(F.collect_list(F.struct("side", "times")).alias("beside"))
+    beside = words.join(sides, "word").select("word", "n", "class", F.col("beside.side").alias("sides"), F.col("beside.times").alias("times"))
+    beside = scratch.keep(beside, name)
+    scratch.drop(f"{name}_rows")
+    return beside
+
+
+def _choose(batch: pa.RecordBatch, likely: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word in which its neighbours are likeliest (without ``likely`` the one it has), and its neighbours."""
+    sides = np.zeros((len(batch), 2 * CLASSES))
+    row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column("sides")).to_numpy())
+    sides[row, batch.column("sides").flatten().to_numpy()] = batch.column("times").flatten().to_numpy()
+    if likely is None:
+        return batch.column("class").to_numpy(), sides
+    best = (sides @ likely[:-1].T).argmax(axis=1)  # the last class is that of ends
+    return np.where(batch.column("word").to_numpy() == _END_WORD, CLASSES - 1, best), sides
+
+
+def _class_table(beside: DataFrame, likely: np.ndarray | None = None) -> np.ndarray:
+    """How often each class stands before (left half) and after (right half) the words of each class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((CLASSES, 2 * CLASSES))
+        for batch in batches:
+            classes, sides = _choose(batch, likely)
+            table += np.eye(CLASSES)[classes].T @ sides
+        cells = np.flatnonzero(table)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "n": table.ravel()[cells].astype(np.int64)})
+
+    found = beside.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(2 * CLASSES * CLASSES)
+    table[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(CLASSES, 2 * CLASSES)
+
+
+def _shares(between: np.ndarray) -> np.ndarray:
+    """Smoothed share of each column in its row."""
     share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
-    follows = (between + _PRIOR * share) / (between.sum(axis=1, keepdims=True) + _PRIOR)
+    return (between + _PRIOR * share) / (between.sum(axis=1, keepdims=True) + _PRIOR)
+
+
+def _move_words(beside: DataFrame) -> DataFrame:
+    """word, n and class of every word, after all have moved until few neighbours change."""
+    table = _class_table(beside)
+    for _ in range(_MOVES):
+        likely = np.log(np.hstack([_shares(half) for half in np.hsplit(table, 2)]))
+        old, table = table, _class_table(beside, likely)
+        if np.abs(table - old).sum() <= table.sum() / 100:
+            break
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = _choose(batch, likely)[0].astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "n": batch.column("n"), "class": classes})
+
+    return beside.mapInArrow(run, "word long, n long, class int")
 
-    # Distinct words of each item: one for a frequent word; for an ending all words with it but the frequent ones.
-    distinct = np.zeros(_ITEMS)
-    for row in counts.groupBy("ending").count().collect():  # one row per ending
-        distinct[row["ending"]] = row["count"]
-    distinct -= np.bincount(np.array([r["ending"] for r in top], dtype=np.int64), minlength=_ITEMS)
-    distinct[: len(frequent)] = 1
-    room = between.sum(axis=0) + member.T @ distinct + 1
-    known = _most_frequent(counts)
-    return ClassModel(frequent, class_of, np.log10(follows), np.log10(room), *known, int(total["n"]), int(total["distinct"]))
+
+def train_classes(texts: DataFrame, counts: DataFrame, scratch: Scratch) -> tuple[ClassModel, DataFrame]:
+    """Fit the model on all training texts, and store word, n and class of every word.
+
+    ``counts`` is the stored table of the texts' word counts.
+    """
+    words, class_of = _first_classes(texts, counts)
+    words = scratch.keep(words, "words_0")
+    beside = _beside(texts, words, scratch, "beside_0")
+    for i in range(1, PASSES + 1):
+        words = scratch.keep(_move_words(beside), f"words_{i}")
+        scratch.drop(f"beside_{i - 1}", f"words_{i - 1}")
+        beside = _beside(texts, words, scratch, f"beside_{i}")
+    follows = _shares(_class_table(beside)[:, CLASSES:])
+    scratch.drop(f"beside_{PASSES}")
+
+    sizes = np.zeros((CLASSES, 2), dtype=np.int64)
+    for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect():
+        sizes[row["class"]] = row["n"], row["distinct"]
+    total, distinct = sizes.sum(axis=0).tolist()
+    room = np.log10(sizes.sum(axis=1) + 1)
+    return ClassModel(class_of, np.log10(follows), room, *_most_frequent(words), total, distinct), words
 
 
 def _score_known(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """Per text the sums over looked-up words, and ``rest``: the other words, how often each occurs."""
+    """Per text the sums over looked-up words, and what waits for others.
+
+    ``sought`` has the other words.  ``before`` and ``word`` have each pair of
+    neighbours with such a word (0 for one looked up), with their classes, which
+    are those of the endings for words not looked up.
+    """
     told = texts.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: list[bytes], batch: pa.RecordBatch) -> dict[str, object]:
         m = told.value
         words, endings, text = tokens(texts)
-        classes = m.class_of[_items(words, endings, m.frequent)]
-        before = np.concatenate([[m.class_of[-1]], classes[:-1]])
         unique, place = np.unique(words, return_inverse=True)
         found = look_up(unique, m.known)[place]
         known = found >= 0
-        log_count = np.log10(m.known_counts[found] + 1.0) * known if len(m.known) else np.zeros(len(words))
-        each = [m.follows[before, classes] - m.room[classes] + log_count, log_count, known, np.ones(len(words))]
-        by_class, logs, n_known, n = (np.bincount(text, weights=x, minlength=len(texts)) for x in each)
-        pairs, times = np.unique(np.stack([text[~known], words[~known]]), axis=1, return_counts=True)
-        ends = np.searchsorted(pairs[0], np.arange(len(texts) + 1)).astype(np.int32)
+        classes, log_count = m.class_of[endings], np.zeros(len(words))
+        classes[known], log_count[known] = m.known_classes[found[known]], np.log10(m.known_counts[found[known]] + 1.0)
+        words[known] = 0
+        # A text's first word follows the end of the text before; the first text follows an end, too.
+        before = np.concatenate([[len(words) - 1], np.arange(len(words) - 1)])
+        waits = ~(known & known[before])
+        by_class = np.where(waits, 0, m.follows[classes[before], classes] - m.room[classes])
+        sums = (np.bincount(text, weights=x, minlength=len(texts)) for x in (by_class, log_count, known, np.ones(len(words))))
+        by_class, logs, n_known, n = sums
+        sought = np.unique(np.stack([text[~known], words[~known]]), axis=1)
+
+        def lists(of: np.ndarray, values: np.ndarray) -> pa.ListArray:
+            return pa.ListArray.from_arrays(np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32), pa.array(values))
+
         return {
             "doc_id": batch.column("doc_id"),
             "held_out": batch.column("held_out"),
@@ -233,12 +359,51 @@ def _score_known(texts: DataFrame, model: ClassModel) -> DataFrame:
             "n_known": n_known.astype(np.int64),
             "logs": logs,
             "by_class": by_class,
-            "rest": pa.ListArray.from_arrays(ends, pa.array(pairs[1])),
-            "times": pa.ListArray.from_arrays(ends, pa.array(times)),
+            "sought": lists(*sought),
+            "before": lists(text[waits], words[before][waits]),
+            "word": lists(text[waits], words[waits]),
+            "before_class": lists(text[waits], classes[before][waits].astype(np.int8)),
+            "word_class": lists(text[waits], classes[waits].astype(np.int8)),
         }
 
-    kind = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, by_class double, rest array<long>, times array<long>"
-    return map_texts(texts, score, kind)
+    kind = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, by_class double, sought array<long>"
+    return map_texts(texts, score, f"{kind}, before array<long>, word array<long>, before_class array<byte>, word_class array<byte>")
+
+
+def _score_joined(scored: DataFrame, model: ClassModel) -> DataFrame:
+    """The sums over all words; ``found`` has word, n and class of the sought words that occur in training."""
+    told = scored.sparkSession.sparkContext.broadcast((model.follows, model.room))
+    sums = ["doc_id", "held_out", "n_tokens"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        follows, room = told.value
+        for batch in batches:
+            found = batch.column("found").flatten()
+            joined, first = np.unique(found.field("word").to_numpy(zero_copy_only=False), return_index=True)
+            counts, of = (found.field(c).to_numpy(zero_copy_only=False)[first] for c in ("n", "class"))
+            text = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column("word")).to_numpy())
+
+            def known(side: str) -> tuple[np.ndarray, np.ndarray]:
+                at = look_up(batch.column(side).flatten().to_numpy(), joined)
+                classes = batch.column(f"{side}_class").flatten().to_numpy().astype(np.int64)
+                classes[at >= 0] = of[at[at >= 0]]
+                return at, classes
+
+            (_, before), (at, classes) = known("before"), known("word")
+            log_count = np.zeros(len(at))
+            log_count[at >= 0] = np.log10(counts[at[at >= 0]] + 1.0)
+            each = (follows[before, classes] - room[classes], log_count, at >= 0)
+            by_class, logs, n_known = (np.bincount(text, weights=x, minlength=len(batch)) for x in each)
+            yield pa.RecordBatch.from_pydict(
+                {c: batch.column(c) for c in sums}
+                | {
+                    "n_known": batch.column("n_known").to_numpy() + n_known.astype(np.int64),
+                    "logs": batch.column("logs").to_numpy() + logs,
+                    "by_class": batch.column("by_class").to_numpy() + by_class,
+                }
+            )
+
+    return scored.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, by_class double")
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -253,24 +418,21 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "language_model")
     texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
     training = texts.filter("not held_out").select("text")
-    counts = scratch.keep(_word_counts(training), "counts")
-    model = train_classes(training, counts)
+    model, words = train_classes(training, scratch.keep(_word_counts(training), "counts"), scratch)
 
     scored = scratch.keep(_score_known(texts, model).withColumn("row", F.monotonically_increasing_id()), "scored")
-    rest = scored.select("row", F.inline(F.arrays_zip("rest", "times"))).toDF("row", "word", "times")
-    more = rest.join(counts.select("word", "n"), "word").groupBy("row").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")
-    )
-    logs = F.coalesce("more_logs", F.lit(0.0))
+    found = scored.select("row", F.explode("sought").alias("word")).join(words, "word")
+    found = found.groupBy("row").agg(F.collect_list(F.struct("word", "n", "class")).alias("found"))
+    joined = _score_joined(scored.drop("sought").join(found, "row", "left"), model)
     base_room = float(np.log10(model.train_tokens + model.distinct + 1))
-    return scored.join(more, "row", "left").select(
+    return joined.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + logs - F.col("n_tokens") * base_room).alias("base_score"),
-        (F.col("by_class") + logs).alias("score"),
+        (F.col("logs") - F.col("n_tokens") * base_room).alias("base_score"),
+        (F.col("by_class") + F.col("logs")).alias("score"),
     )
 
 

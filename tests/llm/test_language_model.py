@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.llm import language_model as lm
+from ordertide.session import Scratch
 
 
 def made_up(rng, n):
@@ -49,11 +50,11 @@ def test_next_word_probabilities_add_up(spark):
     words = ["a", "b", "c", "d"]
     known = docs.select("text")
     counts = lm._word_counts(known).cache()
-    model = lm.train_classes(known, counts)
+    model, _ = lm.train_classes(known, counts, Scratch(spark, "test"))
     by_class = 10.0 ** model.follows
     assert by_class.sum(axis=1) == pytest.approx(1)
-    hashes, endings, _ = lm.tokens([" ".join(words).encode()])
-    classes = model.class_of[lm._items(hashes, endings, model.frequent)]
+    hashes, _, _ = lm.tokens([" ".join(words).encode()])
+    classes = model.known_classes[lm.look_up(hashes, model.known)]
     inside = dict.fromkeys(range(lm.CLASSES), 0.0)
     for k, h in zip(classes, hashes):
         n = model.known_counts[lm.look_up(h[None], model.known)[0]]
@@ -62,3 +63,20 @@ def test_next_word_probabilities_add_up(spark):
         assert inside[k] + 1 / 10 ** model.room[k] == pytest.approx(1)
     assert lm.score_texts(docs.limit(0), train).collect() == []
     assert all(r.n_known == 0 for r in lm.score_texts(docs, F.lit(True)).collect())
+
+
+@pytest.mark.parametrize("looked_up", [1 << 18, 60])
+def test_words_with_equal_endings_get_classes_of_their_own(spark, monkeypatch, looked_up):
+    """Infrequent words of two kinds end alike, so only their neighbours tell them apart."""
+    monkeypatch.setattr(lm, "LOOKED_UP", looked_up)
+    rng = random.Random(2)
+    nouns, verbs = ([f"{kind}{i}xx" for i in range(lm.FREQUENT)] for kind in "nv")
+    pairs = [(n, v) for _ in range(6) for n, v in zip(rng.sample(nouns, len(nouns)), rng.sample(verbs, len(verbs)))]
+    texts = [" ".join(f"the {n} will {v}" for n, v in pairs[i : i + 64]) for i in range(0, len(pairs), 64)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    scratch = Scratch(spark, "test")
+    _, words = lm.train_classes(docs, scratch.keep(lm._word_counts(docs), "counts"), scratch)
+    class_of = {r["word"]: r["class"] for r in words.collect()}
+    of = lambda kind: {class_of[h] for h in lm.tokens([" ".join(kind).encode()])[0][:-1].tolist()}
+    assert len(class_of) == 2 * lm.FREQUENT + 3
+    assert not of(nouns) & of(verbs)
