@@ -4,7 +4,8 @@ Two texts link when their sets of 5-word shingles overlap by at least 80 % of
 their union.  Texts with equal sets count as one.  Such sets differ in few
 shingles, so with all shingles in one order (common ones last) they share one
 among the first fifth.  Sets that meet there and whose parity sketches do not
-rule out a link form candidate groups, cut into blocks of bounded size.
+rule out a link form candidate groups, cut into blocks of bounded size.  Where
+very many sets meet, all of them are candidates, and no task holds them all.
 
 In a block, each set is a bitmap over the shingles that several of its sets
 have.  A tree holds in every node the union of its bitmaps and the range of set
@@ -30,6 +31,8 @@ from ordertide.session import Scratch
 WORDS, PERCENT = 5, 80
 #: Sets in a block, on average, and in a leaf and as branches of a tree node.
 BLOCK, BRANCHES = 128, 8
+#: Sets whose sketches are compared where they meet; where more meet, all join one candidate group.
+MEETING = 4096
 #: Bits of the smallest parity sketch; others have twice as many until they have three for four shingles.
 _SKETCH = 128
 #: Common shingles told to all tasks are at most so many, each held by more than one in as many of all places.
@@ -111,6 +114,23 @@ def _meeting_places(texts: DataFrame, common: np.ndarray) -> DataFrame:
     return map_texts(texts, places, "shingle long, set_id long")
 
 
+def _shared_places(meeting: DataFrame) -> DataFrame:
+    """place and set_id wherever several sets meet; shingles where the same sets meet are one place.
+
+    Places with more than ``MEETING`` sets are dealt to several, whose sets all
+    have the smallest set_id of the whole in ``least``; elsewhere it is null.
+    """
+    met = Window.partitionBy("shingle")
+    place, parts = F.bit_xor(F.xxhash64("set_id")).over(met), F.ceil(F.col("sets") / MEETING)
+    found = meeting.withColumns({"sets": F.count("*").over(met), "place": place, "least": F.min("set_id").over(met)})
+    large = F.col("sets") > MEETING
+    return found.filter("sets > 1").select(
+        F.when(large, F.xxhash64("place", F.pmod(F.xxhash64("set_id"), parts))).otherwise(F.col("place")).alias("place"),
+        "set_id",
+        F.when(large, F.col("least")).alias("least"),
+    ).distinct()
+
+
 def _may_link(at: int, others: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray], width: np.ndarray) -> np.ndarray:
     """Whether a set may link with others: the bits in which sketches differ are never more than the shingles."""
     size, own = sizes[at], sketches[at]
@@ -131,7 +151,13 @@ def _may_link(at: int, others: np.ndarray, sizes: np.ndarray, sketches: list[np.
 def _candidate_links(meeting: DataFrame) -> DataFrame:
     """Links that join all sets which meet at a place and may link, directly or through others."""
 
-    def join(ids: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    def join(table: pa.Table) -> Iterator[tuple[int, int]]:
+        ids, sizes = table["set_id"].to_numpy(), table["n_shingles"].to_numpy()
+        least = table["least"][0].as_py()
+        if least is not None:  # part of a large place
+            yield from ((least, i) for i in ids)
+            return
+        sketches = [np.frombuffer(s, dtype=np.uint64) for s in table["sketch"].to_pylist()]
         left = np.argsort(ids)
         width = np.array([len(s) for s in sketches])
         while len(left) > 1:
@@ -151,19 +177,15 @@ def _candidate_links(meeting: DataFrame) -> DataFrame:
             place = table["place"].to_numpy()
             edges = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
             last = edges[-1]  # the last place may go on in the next batch
-            seen.update(link for a, b in zip(edges, edges[1:]) for link in join(*columns(table.slice(a, b - a))))
+            seen.update(link for a, b in zip(edges, edges[1:]) for link in join(table.slice(a, b - a)))
             held = table.slice(last).to_batches()[0]
             if len(seen) > 100_000:
                 yield links(seen)
                 seen = set()
         if held is not None:
-            seen.update(join(*columns(pa.Table.from_batches([held]))))
+            seen.update(join(pa.Table.from_batches([held])))
         yield links(seen)
 
-    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        sketches = [np.frombuffer(s, dtype=np.uint64) for s in table["sketch"].to_pylist()]
-        return table["set_id"].to_numpy(), table["n_shingles"].to_numpy(), sketches
-
     def links(seen: set[tuple[int, int]]) -> pa.RecordBatch:
         pairs = np.array(sorted(seen), dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
@@ -332,17 +354,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     places = described.agg(F.sum("n_shingles")).first()[0] or 0
     common = described.select(F.inline("common")).groupBy("shingle").agg(F.sum("times").alias("times"))
     common = common.filter(F.col("times") > places / _COMMON).select("shingle").toArrow()["shingle"].to_numpy()
-    # Shingles where the same sets meet are one place.
-    met = Window.partitionBy("shingle")
-    meeting = (
-        _meeting_places(texts, np.sort(common))
-        .repartition("shingle")
-        .dropDuplicates(["shingle", "set_id"])
-        .withColumns({"sets": F.count("*").over(met), "place": F.bit_xor(F.xxhash64("set_id")).over(met)})
-        .filter("sets > 1")
-        .select("place", "set_id")
-        .distinct()
-    )
+    meeting = _meeting_places(texts, np.sort(common)).repartition("shingle").dropDuplicates(["shingle", "set_id"])
+    meeting = _shared_places(meeting)
     candidates = _candidate_links(meeting.join(classes.select("set_id", "n_shingles", "sketch"), "set_id"))
     groups = connected_components(candidates, scratch, "candidates").toDF("set_id", "component")
     links = _exact_links(texts, groups.join(classes.select("set_id", "first_doc"), "set_id"), scratch)

@@ -28,9 +28,10 @@ def words(rng, n):
     return [rng.choice("alpha beta gamma delta eps zeta eta theta iota kappa la mu nu xi omi pi rho".split()) + str(rng.randrange(40)) for _ in range(n)]
 
 
-@pytest.mark.parametrize("block", [128, 10])
-def test_equals_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "meeting"), [(128, 4096), (10, 4096), (10, 7)])
+def test_equals_all_pairs(spark, monkeypatch, block, meeting):
     monkeypatch.setattr(nd, "BLOCK", block)
+    monkeypatch.setattr(nd, "MEETING", meeting)
     rng = random.Random(7)
     rows = [(900, None), (901, ""), (902, " \t\n"), (903, "Two Words"), (904, "two words"), (905, "x" * 100_000), (906, "a b c d e")]
     line = words(rng, 30)
@@ -49,6 +50,15 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, nd.near_duplicates(docs).collect())) == brute_force(rows)
 
 
+def test_no_place_holds_all_sets_that_meet(spark):
+    met = spark.range(-5, 3 * nd.MEETING).selectExpr("1L as shingle", "id as set_id")
+    met = met.union(spark.range(3).selectExpr("2L as shingle", "id as set_id"))
+    places = nd._shared_places(met).groupBy("place", "least").count().collect()
+    assert sum(r["count"] for r in places if r.least == -5) == 3 * nd.MEETING + 5
+    assert [r["count"] for r in places if r.least is None] == [3]
+    assert max(r["count"] for r in places) < 1.1 * nd.MEETING
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
