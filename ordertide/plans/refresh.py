@@ -339,7 +339,8 @@ def dashboard_panels(spark: SparkSession, root: str, filters: DataFrame) -> Data
 
     Long format (filter_id, panel, label, value): header figures, revenue
     series, category share and trend per selection, and the selection-free
-    RFM heatmap and top customers (filter_id null).
+    RFM heatmap and top customers (filter_id null).  A top customer has a row
+    for each figure and score, labelled with the user and its name.
     """
     daily = read_table(spark, root, "kpis_by_day")
     by_category = read_table(spark, root, "category_daily")
@@ -386,9 +387,15 @@ def dashboard_panels(spark: SparkSession, root: str, filters: DataFrame) -> Data
     top = R.top_customers(scores).select(
         F.lit(None).cast("bigint").alias("filter_id"),
         F.lit("top_customers").alias("panel"),
-        F.col("user_id").cast("string").alias("label"),
-        F.col("monetary").alias("value"),
-    )
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.concat_ws("|", F.col("user_id").cast("string"), F.lit(c)).alias("label"), F.col(c).cast("double").alias("value"))
+                    for c in ("recency_days", "frequency", "monetary", "R", "F", "M")
+                ]
+            )
+        ).alias("kv"),
+    ).select("filter_id", "panel", "kv.label", "kv.value")
     out = header
     for p in (series, share, trend, heat, top):
         out = out.unionByName(p)

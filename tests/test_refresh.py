@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ordertide.operators import clean as C
 from ordertide.operators import feed_quality as Q
 from ordertide.operators import kpis as K
+from ordertide.operators import rfm as R
 from ordertide.plans import refresh as RF
 from ordertide.plans.landing import files_landed_between, landing_midpoint, last_landing, lines_of
 from ordertide.plans.merge import merge_files
-from ordertide.sources.feed import read_feed_files, read_order_feed
+from ordertide.sources.feed import read_feed_files, read_order_feed, read_report_filters
 from ordertide.sources.tables import read_table
 
 
@@ -95,3 +96,12 @@ def test_restated_days_against_full_recompute(spark, root):
         if bv != (a.revenue, a.orders, a.active_users):
             want[d] = bv + (a.revenue, a.orders, a.active_users)
     assert got == want
+
+
+def test_dashboard_lists_every_figure_of_top_customers(spark, root):
+    out = tempfile.mkdtemp(prefix="ordertide-test-")
+    RF.full_refresh(spark, read_order_feed(spark, root), out)
+    panels = RF.dashboard_panels(spark, out, read_report_filters(spark, root))
+    got = {r.label: r.value for r in panels.where("panel = 'top_customers'").collect()}
+    top = [r.asDict() for r in R.top_customers(read_table(spark, out, "rfm_scores")).collect()]
+    assert got == {f"{r['user_id']}|{c}": float(r[c]) for r in top for c in r if c != "user_id"}
