@@ -19,10 +19,11 @@ HEX = "[0-9a-f]+"
 #: Characters in the sliding window.
 WINDOW = 24
 #: Character class: long runs of it, and the entropy in bits per character from which a window counts.
-#: Random hex digits have about 3.4 in such a window and random base64 about 4.3; words of prose stay below 3.9.
+#: Random hex digits have about 3.4 in such a window and random base64 about 4.3, seldom less than 3.9; words of prose
+#: stay below that.
 ENTROPY_CLASSES = {
     "entropy_hex": (f"[0-9A-Fa-f]{{{WINDOW},}}", 3.0),
-    "entropy_base64": (f"[0-9A-Za-z+/_=-]{{{WINDOW},}}", 4.1),
+    "entropy_base64": (f"[0-9A-Za-z+/_=-]{{{WINDOW},}}", 3.9),
 }
 #: Runs that are no secrets: UUIDs, integrity hashes, published example keys, runs of letters or digits only.
 ALLOWED = (
