@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.llm import language_model, mixing, near_duplicates, packing, quality, repeats, search, secrets
+from ordertide.llm import decontamination, language_model, mixing, near_duplicates, packing, quality, repeats, search, secrets
 from ordertide.sources.tables import read_table
 
 
@@ -53,3 +53,8 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality scores of all documents from a model that has not seen a third of the labels."""
     return quality.held_out_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats items of the benchmark."""
+    return decontamination.passage_digests(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
