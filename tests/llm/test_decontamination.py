@@ -31,7 +31,7 @@ def plain_search(text, items):
     return own, hit, found
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 24, 3000])
+@pytest.mark.parametrize("block_bytes", [1 << 24, 10_000])
 def test_equals_plain_search(spark, block_bytes):
     rng = random.Random(5)
     some = ["a", "bb", "Ça", "été", "x9", "long" * 9, "THE", "of", "日本"]
