@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.llm import decontamination, language_model, mixing, near_duplicates, packing, quality, repeats, search, secrets
+from ordertide.llm import collocations, decontamination, language_model, mixing, near_duplicates, packing, quality, repeats, search, secrets
 from ordertide.sources.tables import read_table
 
 
@@ -58,3 +58,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats items of the benchmark."""
     return decontamination.passage_digests(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def telling_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
