@@ -1,10 +1,10 @@
 """Keeping one current row per order as delivery files land.
 
-The keyed orders table is updated in landing order: each run merges the
-clean lines of newly landed files into the stored table (update changed
-orders, insert new ones) and writes a new version of it.  The winner of an
-order is a deterministic maximum, so merging the same files again changes
-nothing.
+The keyed orders table is updated in landing order: each run merges the clean
+lines of newly landed files into it (update changed orders, insert new ones).
+The table is split by a hash of the order, and only the slices that hold such
+orders are rewritten.  The winner of an order is a deterministic maximum, so
+merging the same files again changes nothing.
 """
 
 from __future__ import annotations
@@ -13,23 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators.clean import clean_lines
 from ordertide.operators.feed_quality import MERGED_COLUMNS, merge_orders, with_landing
+from ordertide.plans.curated import distinct_values
 from ordertide.plans.landing import files_landed_between, landing_midpoint, last_landing, lines_of
+from ordertide.plans.materialize import checkpointed
 from ordertide.session import scratch_path
 from ordertide.sources.feed import read_feed_files, read_order_feed
+from ordertide.sources.store import TableStore, hash_slice
 
+#: Slices of the keyed orders table.
+ORDER_SLICES = 64
 
-def merge_files(
-    spark: SparkSession, feed: DataFrame, files: DataFrame, table_path: str | None, out_path: str
-) -> DataFrame:
-    """Merge the clean lines of ``files`` into the table at ``table_path``.
 
-    Writes the merged table to ``out_path`` (a new version; the input table
-    is never overwritten while it is read) and returns it as read back.
-    """
-    updates = with_landing(clean_lines(lines_of(feed, files)), files)
-    current = spark.read.parquet(table_path) if table_path else None
-    merge_orders(current, updates).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path).select(*MERGED_COLUMNS)
+def merge_files(spark: SparkSession, feed: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Merge the clean lines of ``files`` into the stored table ``orders_current`` and return it."""
+    store = TableStore(spark, root)
+    updates = checkpointed(merge_orders(None, with_landing(clean_lines(lines_of(feed, files)), files)))
+    by = hash_slice("order_id", ORDER_SLICES)
+    slices = distinct_values(updates, by) if "orders_current" in store else None
+    rows = updates if slices is None else merge_orders(store.read("orders_current", slices), updates)
+    merged = store.write("orders_current", rows, by=by, slices=slices)
+    store.commit()
+    return merged
 
 
 def merge_in_landing_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -40,10 +44,8 @@ def merge_in_landing_batches(spark: SparkSession, root: str) -> DataFrame:
     """
     feed = read_order_feed(spark, root)
     files = read_feed_files(spark, root)
-    mid = landing_midpoint(files)
-    base = scratch_path(spark, "orders_current")
-    merge_files(spark, feed, files_landed_between(files, None, mid), None, f"{base}/v1")
-    merge_files(
-        spark, feed, files_landed_between(files, mid, last_landing(files)), f"{base}/v1", f"{base}/v2"
-    )
-    return spark.read.parquet(f"{base}/v2").select(*MERGED_COLUMNS)
+    middle = landing_midpoint(files)
+    out = scratch_path(spark, "orders_current")
+    merge_files(spark, feed, files_landed_between(files, None, middle), out)
+    merged = merge_files(spark, feed, files_landed_between(files, middle, last_landing(files)), out)
+    return merged.select(*MERGED_COLUMNS)

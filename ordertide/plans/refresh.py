@@ -1,198 +1,73 @@
-"""Batch jobs that store the curated tables.
-
-Layout under an output root (each a Parquet table, see
-:mod:`ordertide.sources.tables`):
-
-``orders_clean``    the clean orders plus ``file_id`` lineage, partitioned by
-                    ``order_date`` (UTC day), so a day can be rewritten alone
-``kpis_by_day``     daily KPIs
-``category_daily``  daily category totals
-``rfm_scores``      customer scores
-``customer_state``  per-customer last order, order count and exact spend,
-                    one version per processed landing time
-``_state``          the last landing time processed (the commit point)
-
-A full refresh replaces every table whole.  An incremental refresh reads only
-files landed since the recorded landing time, rewrites only the order days
-those lines touch, merges their per-customer totals into the customer state
-and re-scores customers; the landing time is recorded last, so a run stopped
-half-way is simply run again without double counting.
+"""Batch jobs that keep the curated tables current.
+
+The tables and their layout are described in :mod:`ordertide.plans.curated`.  A
+full refresh replaces all of them.  An incremental refresh reads only files
+landed since the last run and rewrites only the order days and the customers
+that their lines touch, and a withdrawal takes files out again in the same way.
+Every job commits its tables together, along with how far it has read, so a job
+stopped half-way changes nothing and is simply run again.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ordertide.functions.money import money_sum, to_double, total_sum
+from ordertide.functions.money import money_sum, to_double
 from ordertide.functions.parse import utc_day
-from ordertide.operators import kpis as K
 from ordertide.operators import rfm as R
 from ordertide.operators import selections as S
 from ordertide.operators.clean import CLEAN_ORDERS_SQL, clean_lines, rejected_orders
+from ordertide.plans.curated import (
+    customer_slice,
+    customer_totals,
+    distinct_values,
+    merge_customer_totals,
+    stored_order_rows,
+    stored_report,
+    write_customers,
+    write_orders,
+)
 from ordertide.plans.landing import files_landed_between, landing_midpoint, last_landing, lines_of
 from ordertide.plans.materialize import checkpointed
 from ordertide.session import scratch_path
-from ordertide.sources.feed import ORDER_FIELDS, ORDER_SCHEMA, read_feed_files, read_order_feed, read_report_filters
-from ordertide.sources.tables import path_exists, read_table, table_path, write_table
-
-log = logging.getLogger(__name__)
-
-# The four curated tables and the money column each one totals.
-CURATED_TABLES = {
-    "orders_clean": "amount",
-    "kpis_by_day": "revenue",
-    "category_daily": "revenue",
-    "rfm_scores": "monetary",
-}
-
-REPORT_SCHEMA = "table_name string, row_count bigint, revenue double"
-
-STORED_ORDERS_SCHEMA = T.StructType(
-    list(ORDER_SCHEMA.fields)
-    + [T.StructField("file_id", T.LongType()), T.StructField("order_date", T.DateType())]
+from ordertide.sources.feed import (
+    ORDER_FIELDS,
+    list_order_csv,
+    read_feed_files,
+    read_order_csv,
+    read_order_feed,
+    read_report_filters,
 )
+from ordertide.sources.store import TableStore
 
 
-# Quarantine
-
-
-def write_quarantine(feed: DataFrame, root: str) -> str:
-    """Write the dropped lines, with the rule each breaks, to ``orders_rejected``."""
-    return write_table(rejected_orders(feed), root, "orders_rejected")
+def quarantine(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Store the dropped lines, with the rule each breaks, as ``orders_rejected``; read back."""
+    store = TableStore(spark, root)
+    stored = store.write("orders_rejected", rejected_orders(feed))
+    store.commit()
+    return stored
 
 
 def quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine the feed's dropped lines and return the stored quarantine."""
-    out = scratch_path(spark, "quarantine")
-    write_quarantine(read_order_feed(spark, root), out)
-    return read_table(spark, out, "orders_rejected")
-
-
-# Stored clean orders
-
-
-def stored_order_rows(lines: DataFrame) -> DataFrame:
-    """Clean lines in the stored layout: order columns, file_id, order_date."""
-    return lines.select(*ORDER_FIELDS, "file_id", utc_day("ts").alias("order_date"))
-
-
-def write_orders_by_day(rows: DataFrame, root: str, replace_days_only: bool = False) -> str:
-    """Write clean orders partitioned by ``order_date``.
-
-    By default the whole table is replaced.  ``replace_days_only`` replaces
-    just the days present in ``rows`` and keeps every other day.
-    """
-    path = table_path(root, "orders_clean")
-    # Cluster rows by day before writing, so each day gets a few files rather
-    # than one per task; adaptive execution splits an oversized day.
-    writer = rows.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date")
-    if replace_days_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return path
-
-
-def read_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
-    path = table_path(root, "orders_clean")
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"missing table 'orders_clean': {path}")
-    return spark.read.schema(STORED_ORDERS_SCHEMA).option("basePath", path).parquet(path)
+    return quarantine(spark, read_order_feed(spark, root), scratch_path(spark, "quarantine"))
 
 
 def curated_orders_by_day(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
-    """Store the clean orders partitioned by day, replacing any previous copy; read back."""
-    write_orders_by_day(stored_order_rows(clean_lines(feed)), root)
-    return read_orders_by_day(spark, root).select(*ORDER_FIELDS, "order_date")
+    """Store the clean orders by day, replacing any previous copy; read back."""
+    store = TableStore(spark, root)
+    stored = store.write("orders_clean", stored_order_rows(clean_lines(feed)), by="order_date")
+    store.commit()
+    return stored.select(*ORDER_FIELDS, "order_date")
 
 
 def curated_orders_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     return curated_orders_by_day(spark, read_order_feed(spark, root), scratch_path(spark, "curated"))
 
 
-# Customer state
-
-
-def customer_totals(orders: DataFrame) -> DataFrame:
-    """(user_id, last_ts, frequency, spend) with spend an exact decimal."""
-    return orders.groupBy("user_id").agg(
-        F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("frequency"),
-        money_sum("amount").cast("decimal(38,6)").alias("spend"),
-    )
-
-
-def merge_customer_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two sets of per-customer totals (max, sum, sum)."""
-    return old.unionByName(new).groupBy("user_id").agg(
-        F.max("last_ts").alias("last_ts"),
-        F.sum("frequency").alias("frequency"),
-        F.sum("spend").cast("decimal(38,6)").alias("spend"),
-    )
-
-
-def metrics_from_totals(totals: DataFrame) -> DataFrame:
-    """Customer metrics (with recency from the newest order) from stored totals."""
-    anchor = totals.agg(F.max("last_ts")).scalar()
-    return totals.select(
-        "user_id",
-        "last_ts",
-        F.col("frequency").cast("bigint").alias("frequency"),
-        to_double("spend").alias("monetary"),
-        R.recency_days(anchor, F.col("last_ts")).alias("recency_days"),
-    )
-
-
-def _watermark_path(root: str) -> str:
-    return table_path(root, "_state")
-
-
-def read_watermark(spark: SparkSession, root: str) -> DataFrame | None:
-    """One row (landed_at, version) of the last processed landing, or None."""
-    path = _watermark_path(root)
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def write_watermark(spark: SparkSession, root: str, landed_at_micros: int | None, version: str) -> None:
-    rows = [(landed_at_micros, version)]
-    spark.createDataFrame(rows, "landed_micros bigint, version string").write.mode("overwrite").parquet(
-        _watermark_path(root)
-    )
-
-
-def _scores_from_totals(totals: DataFrame, relative_error: float) -> DataFrame:
-    metrics = checkpointed(metrics_from_totals(totals))
-    return R.score(metrics, R.cutoffs(metrics, relative_error))
-
-
-def stored_report(spark: SparkSession, root: str) -> DataFrame:
-    """table_name, row_count and money total of each stored curated table."""
-    parts = []
-    for name, money in CURATED_TABLES.items():
-        t = read_orders_by_day(spark, root) if name == "orders_clean" else read_table(spark, root, name)
-        parts.append(
-            t.agg(
-                F.lit(name).alias("table_name"),
-                F.count(F.lit(1)).alias("row_count"),
-                F.coalesce(to_double(total_sum(money)), F.lit(0.0)).alias("revenue"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _landing_micros(spark: SparkSession, files: DataFrame | None, upto: Column | None) -> int | None:
-    """The landing time a refresh covers, fetched as one scalar."""
-    if files is None:
-        return None
-    limit = upto if upto is not None else last_landing(files)
-    row = files.where(F.col("landed_at") <= limit).agg(F.unix_micros(F.max("landed_at"))).first()
-    return row[0] if row else None
+def _micros(instant: Column, spark: SparkSession) -> int | None:
+    return spark.range(1).select(F.unix_micros(instant)).first()[0]
 
 
 def full_refresh(
@@ -203,31 +78,26 @@ def full_refresh(
     files: DataFrame | None = None,
     upto: Column | None = None,
 ) -> DataFrame:
-    """Clean the feed, store the four curated tables whole and report them.
+    """Clean the feed, store the curated tables whole and report them.
 
-    ``orders_clean`` is written first and the other tables are derived from
-    that stored copy, so the feed is parsed once.  With ``files`` (the file
-    manifest) and an optional ``upto`` landing time, only files landed up to
-    then are read and that landing time is recorded for incremental runs.
+    The feed is parsed once: the other tables are derived from the stored
+    orders.  With ``files`` (the file manifest) and an optional ``upto``
+    landing time, only files landed up to then are read, and incremental runs
+    go on from there.
     """
+    landed = None
     if files is not None:
-        feed = lines_of(feed, files_landed_between(files, None, upto if upto is not None else last_landing(files)))
-    write_orders_by_day(stored_order_rows(clean_lines(feed)), root)
-    stored = read_orders_by_day(spark, root)
-    log.info("clean orders: %d", stored.count())
-    write_table(K.daily_kpis(stored), root, "kpis_by_day")
-    write_table(K.category_daily(stored), root, "category_daily")
-    totals_path = f"{root.rstrip('/')}/customer_state/full"
-    customer_totals(stored).write.mode("overwrite").parquet(totals_path)
-    totals = spark.read.parquet(totals_path)
-    write_table(_scores_from_totals(totals, relative_error), root, "rfm_scores")
-    write_watermark(spark, root, _landing_micros(spark, files, upto), "full")
-    return stored_report(spark, root)
+        upto = upto if upto is not None else last_landing(files)
+        feed, landed = lines_of(feed, files_landed_between(files, None, upto)), _micros(upto, spark)
+    store = TableStore(spark, root)
+    write_orders(store, stored_order_rows(clean_lines(feed)))
+    write_customers(store, customer_totals(store.read("orders_clean")), relative_error=relative_error)
+    store.commit(landed_micros=landed)
+    return stored_report(store)
 
 
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "curated")
-    return full_refresh(spark, read_order_feed(spark, root), out)
+    return full_refresh(spark, read_order_feed(spark, root), scratch_path(spark, "curated"))
 
 
 def incremental_refresh(
@@ -239,48 +109,25 @@ def incremental_refresh(
 ) -> DataFrame:
     """Bring stored tables up to date with files landed since the last run.
 
-    Reads only lines of files landed after the recorded landing time (up to
-    ``upto``, default all), rewrites only the order days they touch (late
-    lines included, however old their day), merges their customer totals and
-    re-scores customers with exact cutoffs.  The new landing time is
-    recorded last; running the same step again finds no new files and
-    changes nothing.
+    Reads only lines of files landed after the last run's landing time (up to
+    ``upto``, default all) and rewrites only the order days they touch, however
+    old these are, and the slices of customers they name; all customers are
+    scored again with exact cutoffs.  Without new files nothing changes.
     """
-    mark = read_watermark(spark, root)
-    row = mark.first() if mark is not None else None
-    prev_micros, prev_version = (row[0], row[1]) if row else (None, None)
-    after = F.timestamp_micros(F.lit(prev_micros)) if prev_micros is not None else None
-    limit = upto if upto is not None else last_landing(files)
-    batch_files = checkpointed(files_landed_between(files, after, limit).select("file_id", "landed_at"))
-    new_micros = _landing_micros(spark, batch_files, None)
-    if new_micros is None:
-        return stored_report(spark, root)
-    version = f"upto_{new_micros}"
-
-    new_rows = checkpointed(stored_order_rows(clean_lines(lines_of(feed, batch_files))))
-    touched = new_rows.select("order_date").distinct()
-    stored = read_orders_by_day(spark, root)
-    # Rows of the touched days already stored, minus any earlier copy of this
-    # batch's files (left by a stopped run), plus the batch's rows.
-    kept = stored.join(touched, "order_date", "left_semi").join(batch_files.select("file_id"), "file_id", "left_anti")
-    day_rows = checkpointed(kept.select(*STORED_ORDERS_SCHEMA.fieldNames()).unionByName(
-        new_rows.select(*STORED_ORDERS_SCHEMA.fieldNames())
-    ))
-    write_orders_by_day(day_rows, root, replace_days_only=True)
-
-    days_done = touched.withColumnRenamed("order_date", "date")
-    for name, build in (("kpis_by_day", K.daily_kpis), ("category_daily", K.category_daily)):
-        old = read_table(spark, root, name).join(days_done, "date", "left_anti")
-        fresh = build(day_rows, sort=False)
-        write_table(checkpointed(old.unionByName(fresh).orderBy(*(["date"] if name == "kpis_by_day" else ["date", "category"]))), root, name)
-
-    base = spark.read.parquet(f"{root.rstrip('/')}/customer_state/{prev_version}")
-    totals_path = f"{root.rstrip('/')}/customer_state/{version}"
-    merge_customer_totals(base, customer_totals(new_rows)).write.mode("overwrite").parquet(totals_path)
-    totals = spark.read.parquet(totals_path)
-    write_table(_scores_from_totals(totals, 0.0), root, "rfm_scores")
-    write_watermark(spark, root, new_micros, version)
-    return stored_report(spark, root)
+    store = TableStore(spark, root)
+    last = store.notes.get("landed_micros")
+    after = None if last is None else F.timestamp_micros(F.lit(last))
+    upto = upto if upto is not None else last_landing(files)
+    batch = files_landed_between(files, after, upto)
+    if batch.isEmpty():
+        return stored_report(store)
+    new = checkpointed(stored_order_rows(clean_lines(lines_of(feed, batch))))
+    days = distinct_values(new, F.col("order_date"))
+    write_orders(store, store.read("orders_clean", days).unionByName(new), days)
+    slices = distinct_values(new, customer_slice())
+    write_customers(store, merge_customer_totals(store.read("customer_state", slices), customer_totals(new)), slices)
+    store.commit(landed_micros=_micros(upto, spark))
+    return stored_report(store)
 
 
 def incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
@@ -292,35 +139,91 @@ def incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return incremental_refresh(spark, feed, files, out)
 
 
+def superseded_files(files: DataFrame) -> DataFrame:
+    """file_id of every delivery whose ``file_name`` was delivered again later (ties: under a larger id)."""
+    last = files.groupBy("file_name").agg(F.max(F.struct("landed_at", "file_id")).alias("last"))
+    return files.join(last, "file_name").where("file_id != last.file_id").select("file_id")
+
+
+def withdraw_files(spark: SparkSession, withdrawn: DataFrame, root: str) -> DataFrame:
+    """Take the orders of some files (file_id) out of the stored tables and report what is left.
+
+    Rewrites only the days that hold such orders and the slices of their
+    customers.  A customer's last order may be among them, so these customers'
+    totals are made anew from the remaining orders.  Days, categories and
+    customers without orders disappear.  Files that were never read, or are
+    withdrawn already, change nothing.
+    """
+    store = TableStore(spark, root)
+    gone = store.read("orders_clean").join(withdrawn.select("file_id").distinct(), "file_id", "left_semi")
+    touched = checkpointed(gone.select(F.col("order_date").alias("day"), customer_slice().alias("slice")).distinct())
+    days, slices = distinct_values(touched, F.col("day")), distinct_values(touched, F.col("slice"))
+    if days:
+        write_orders(store, store.read("orders_clean", days).join(withdrawn, "file_id", "left_anti"), days)
+        left = store.read("orders_clean").where(customer_slice().isin([int(s) for s in slices]))
+        write_customers(store, customer_totals(left), slices)
+        store.commit()
+    return stored_report(store)
+
+
+def refresh_from_csv(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Full refresh from delivered CSV files, and what each file yielded.
+
+    ``folder`` has the layout that :func:`read_order_csv` expects.  Returns a row
+    for each file, also for those without lines: file_id, lines, short_lines and
+    long_lines (fewer or more fields than an order has), orders and revenue.
+    """
+    feed = read_order_csv(spark, folder)
+    full_refresh(spark, feed, root)
+    lines = feed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("n_fields") < len(ORDER_FIELDS)).alias("short_lines"),
+        F.count_if(F.col("n_fields") > len(ORDER_FIELDS)).alias("long_lines"),
+    )
+    orders = TableStore(spark, root).read("orders_clean").groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("orders"), to_double(money_sum("amount")).alias("revenue")
+    )
+    counts = ["lines", "short_lines", "long_lines", "orders"]
+    every = list_order_csv(spark, folder).join(lines, "file_id", "left").join(orders, "file_id", "left")
+    return every.select("file_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+def withdraw_superseded_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tables from all files, then take out those that were delivered again."""
+    out = scratch_path(spark, "curated")
+    full_refresh(spark, read_order_feed(spark, root), out, relative_error=0.0)
+    return withdraw_files(spark, superseded_files(read_feed_files(spark, root)), out)
+
+
 # Restated days
 
 
 def restated_days(feed: DataFrame, files: DataFrame, cut: Column, upto: Column) -> DataFrame:
     """Daily KPI rows that change when files landed in (cut, upto] are added.
 
-    Only the days touched by the added lines can change (any clean line
-    adds an order), so both the before and after KPIs are computed for those
-    days alone.
+    Any clean line adds an order, so these are the days the added lines touch.
+    One pass adds up each customer's day twice, without and with the added
+    lines, so a hot account is one row for each day and task.
     """
-    old_lines = clean_lines(lines_of(feed, files_landed_between(files, None, cut)))
-    new_lines = clean_lines(lines_of(feed, files_landed_between(files, cut, upto)))
-    touched = new_lines.select(utc_day("ts").alias("date")).distinct()
-
-    def on_touched(lines: DataFrame) -> DataFrame:
-        return lines.withColumn("date", utc_day("ts")).join(touched, "date", "left_semi")
-
-    before = K.daily_kpis(on_touched(old_lines), sort=False)
-    after = K.daily_kpis(on_touched(old_lines.unionByName(new_lines)), sort=False)
-    j = after.alias("a").join(before.alias("b"), "date", "left")
-    return j.select(
-        "date",
-        F.coalesce(F.col("b.revenue"), F.lit(0.0)).alias("revenue_before"),
-        F.coalesce(F.col("b.orders"), F.lit(0)).cast("bigint").alias("orders_before"),
-        F.coalesce(F.col("b.active_users"), F.lit(0)).cast("bigint").alias("active_users_before"),
-        F.col("a.revenue").alias("revenue_after"),
-        F.col("a.orders").alias("orders_after"),
-        F.col("a.active_users").alias("active_users_after"),
+    landed = files_landed_between(files, None, upto)
+    added = landed.select("file_id", (F.col("landed_at") > cut).alias("added"))
+    lines = clean_lines(lines_of(feed, landed)).join(added, "file_id")
+    old = ~F.col("added")
+    customers = lines.groupBy(utc_day("ts").alias("date"), "user_id").agg(
+        money_sum(F.when(old, F.col("amount"))).alias("old_spend"),
+        F.count_if(old).alias("old_orders"),
+        money_sum("amount").alias("spend"),
+        F.count(F.lit(1)).alias("orders"),
     )
+    days = customers.groupBy("date").agg(
+        F.coalesce(to_double(F.sum("old_spend")), F.lit(0.0)).alias("revenue_before"),
+        F.sum("old_orders").alias("orders_before"),
+        F.count_if(F.col("old_orders") > 0).alias("active_users_before"),
+        to_double(F.sum("spend")).alias("revenue_after"),
+        F.sum("orders").alias("orders_after"),
+        F.count(F.lit(1)).alias("active_users_after"),
+    )
+    return days.where("orders_after > orders_before")
 
 
 def restated_days_job(spark: SparkSession, root: str) -> DataFrame:
@@ -331,9 +234,6 @@ def restated_days_job(spark: SparkSession, root: str) -> DataFrame:
 # The dashboard
 
 
-DASHBOARD_SCHEMA = "filter_id bigint, panel string, label string, value double"
-
-
 def dashboard_panels(spark: SparkSession, root: str, filters: DataFrame) -> DataFrame:
     """Every dashboard panel for every saved selection, from the stored tables.
 
@@ -342,9 +242,8 @@ def dashboard_panels(spark: SparkSession, root: str, filters: DataFrame) -> Data
     RFM heatmap and top customers (filter_id null).  A top customer has a row
     for each figure and score, labelled with the user and its name.
     """
-    daily = read_table(spark, root, "kpis_by_day")
-    by_category = read_table(spark, root, "category_daily")
-    scores = read_table(spark, root, "rfm_scores")
+    store = TableStore(spark, root)
+    daily, by_category, scores = (store.read(name) for name in ("kpis_by_day", "category_daily", "rfm_scores"))
     bounds = S.day_bounds(daily)
     summary = S.kpi_summary(filters, daily, bounds)
     header = summary.select(

@@ -9,9 +9,12 @@ schema: values that do not parse become null.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ordertide.functions.parse import (
     ntz_as_utc,
@@ -86,17 +89,42 @@ def scan_order_feed(feed: DataFrame) -> DataFrame:
     return feed.select(F.col("file_id").cast("bigint").alias("file_id"), *typed_fields())
 
 
-def read_order_csv(spark: SparkSession, path: str, file_id: int | None = None) -> DataFrame:
-    """Read delivered CSV files into the feed layout (all fields as text).
+#: Cannot occur in text, so it splits no line into columns.
+_NOWHERE = "\uffff"
+
+
+def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """file_id and line of all data lines, unparsed."""
+    whole = {"header": True, "sep": _NOWHERE, "quote": "", "escape": _NOWHERE}
+    try:
+        lines = spark.read.csv(folder, schema="line string", **whole)
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"missing order files: {folder}") from exc
+    if "file_id" not in lines.columns:
+        raise FileNotFoundError(f"missing order files: {folder}/file_id=<id>/")
+    return lines
+
+
+def list_order_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """file_id of every delivered CSV file, empty ones included."""
+    found = (re.search(r"/file_id=(\d+)/", path) for path in _csv_lines(spark, folder).inputFiles())
+    return spark.createDataFrame(sorted({(int(m[1]),) for m in found if m}), "file_id bigint")
+
+
+def read_order_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of delivered CSV files in the feed layout: file_id, the seven fields as text, n_fields.
 
-    The header line is skipped and fields bind by position: short lines get
-    null trailing fields and surplus fields are dropped.  ``n_fields`` is not
-    known from a CSV read and is left null.
+    Each delivery lies in a folder of its own, ``<folder>/file_id=<id>/``.  The
+    first line of a file is its header and is skipped whatever it says: fields
+    bind by position, missing ones are null and surplus ones are dropped.
+    Empty fields are null unless quoted; quoted fields may hold commas and doubled quotes, but
+    no line breaks.  Blank lines are no order lines.  ``n_fields`` counts the
+    fields as delivered.  Large files are read by several tasks.
     """
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in ORDER_FIELDS])
-    raw = spark.read.csv(path, schema=text_schema, header=True, mode="PERMISSIVE")
-    return raw.select(
-        F.lit(file_id).cast("bigint").alias("file_id"),
-        *[F.col(c) for c in ORDER_FIELDS],
-        F.lit(None).cast("int").alias("n_fields"),
+    unquoted = F.regexp_replace("line", '"[^"]*+"', "")
+    fields = F.from_csv("line", ", ".join(f"{c} string" for c in ORDER_FIELDS), {"escape": '"', "nullValue": _NOWHERE})
+    return _csv_lines(spark, folder).select(
+        F.col("file_id").cast("bigint").alias("file_id"),
+        F.inline(F.array(fields)),  # parses a line once, not once for each field
+        (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1).alias("n_fields"),
     )

@@ -7,8 +7,6 @@ object stores).  A missing table raises an error naming its path.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -24,35 +22,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException as exc:
         raise FileNotFoundError(f"missing table {name!r}: {path}") from exc
-
-
-def write_table(
-    df: DataFrame,
-    root: str,
-    name: str,
-    partition_by: Sequence[str] = (),
-    single_file: bool = False,
-) -> str:
-    """Replace a stored table whole with the rows of ``df``; return its path.
-
-    Writes in parallel by default.  ``partition_by`` lays the table out in
-    one folder per key value, so readers filtering on the key read only
-    those folders.  ``single_file`` writes one part file, which funnels the
-    whole table through one task: use it only for small summaries.
-    """
-    path = table_path(root, name)
-    if single_file:
-        df = df.repartition(1)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, checked through Spark's file system layer."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)

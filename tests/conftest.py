@@ -5,8 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ordertide.sources.feed import ORDER_FIELDS
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,10 +26,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
-
-
-def feed_frame(spark, lines, file_id=1):
-    """A feed DataFrame from text tuples of the seven order fields."""
-    rows = [(file_id, *[None if v is None else str(v) for v in r], 7) for r in lines]
-    schema = "file_id bigint, " + ", ".join(f"{c} string" for c in ORDER_FIELDS) + ", n_fields int"
-    return spark.createDataFrame(rows, schema)

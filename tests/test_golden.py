@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import feed_frame
+from feed_rows import feed_frame
 from ordertide.operators import clean as C
 from ordertide.operators import kpis as K
 from ordertide.operators import rfm as R

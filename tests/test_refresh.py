@@ -1,6 +1,7 @@
 import tempfile
 
 import pytest
+from feed_rows import feed_frame
 from pyspark.sql import functions as F
 
 from ordertide.operators import clean as C
@@ -8,10 +9,11 @@ from ordertide.operators import feed_quality as Q
 from ordertide.operators import kpis as K
 from ordertide.operators import rfm as R
 from ordertide.plans import refresh as RF
+from ordertide.plans.curated import CURATED_TABLES, stored_report
 from ordertide.plans.landing import files_landed_between, landing_midpoint, last_landing, lines_of
 from ordertide.plans.merge import merge_files
 from ordertide.sources.feed import read_feed_files, read_order_feed, read_report_filters
-from ordertide.sources.tables import read_table
+from ordertide.sources.store import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,7 @@ def test_full_refresh_stores_four_tables_and_replaces(spark, root):
     assert len({v[1] for v in first.values()}) == 1
     assert first["orders_clean"][0] == C.clean_orders(feed).count()
     assert report(RF.full_refresh(spark, feed, out)) == first
-    assert read_table(spark, out, "kpis_by_day").count() == first["kpis_by_day"][0]
+    assert TableStore(spark, out).read("kpis_by_day").count() == first["kpis_by_day"][0]
 
 
 def test_missing_input_names_the_path(spark):
@@ -49,8 +51,8 @@ def test_incremental_equals_full_and_is_idempotent(spark, root):
     assert report(RF.incremental_refresh(spark, feed, files, inc_out)) == want
     assert report(RF.incremental_refresh(spark, feed, files, inc_out)) == want
     for name in ("kpis_by_day", "category_daily", "rfm_scores"):
-        a = read_table(spark, inc_out, name)
-        b = read_table(spark, full_out, name).select(*a.columns)
+        a = TableStore(spark, inc_out).read(name)
+        b = TableStore(spark, full_out).read(name).select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
@@ -62,7 +64,7 @@ def test_curated_orders_by_day_round_trip(spark, root):
     assert back.drop("order_date").exceptAll(clean).count() == 0
     assert clean.exceptAll(back.drop("order_date")).count() == 0
     day = back.select("order_date").first()[0]
-    one = RF.read_orders_by_day(spark, out).where(F.col("order_date") == day)
+    one = TableStore(spark, out).read("orders_clean", [str(day)])
     assert one.count() == K.with_order_day(clean).where(F.col("date") == day).count()
     rows = back.count()
     assert RF.curated_orders_by_day(spark, feed, out).count() == rows
@@ -72,11 +74,11 @@ def test_merge_in_batches_equals_merge_at_once_and_rerun_changes_nothing(spark,
     feed = read_order_feed(spark, root)
     files = read_feed_files(spark, root)
     at_once = Q.merge_orders(None, Q.with_landing(C.clean_lines(feed), files))
-    base = tempfile.mkdtemp(prefix="ordertide-test-")
+    out = tempfile.mkdtemp(prefix="ordertide-test-")
     mid = landing_midpoint(files)
-    merge_files(spark, feed, files_landed_between(files, None, mid), None, f"{base}/v1")
-    v2 = merge_files(spark, feed, files_landed_between(files, mid, last_landing(files)), f"{base}/v1", f"{base}/v2")
-    v3 = merge_files(spark, feed, files, f"{base}/v2", f"{base}/v3")
+    merge_files(spark, feed, files_landed_between(files, None, mid), out)
+    v2 = merge_files(spark, feed, files_landed_between(files, mid, last_landing(files)), out)
+    v3 = merge_files(spark, feed, files, out)
     for got in (v2, v3):
         assert got.exceptAll(at_once).count() == 0 and at_once.exceptAll(got).count() == 0
     assert at_once.groupBy("order_id").count().where("count > 1").count() == 0
@@ -103,5 +105,75 @@ def test_dashboard_lists_every_figure_of_top_customers(spark, root):
     RF.full_refresh(spark, read_order_feed(spark, root), out)
     panels = RF.dashboard_panels(spark, out, read_report_filters(spark, root))
     got = {r.label: r.value for r in panels.where("panel = 'top_customers'").collect()}
-    top = [r.asDict() for r in R.top_customers(read_table(spark, out, "rfm_scores")).collect()]
+    top = [r.asDict() for r in R.top_customers(TableStore(spark, out).read("rfm_scores")).collect()]
     assert got == {f"{r['user_id']}|{c}": float(r[c]) for r in top for c in r if c != "user_id"}
+
+
+def same_tables(spark, a, b):
+    for name in (*CURATED_TABLES, "customer_state"):
+        x = TableStore(spark, a).read(name)
+        y = TableStore(spark, b).read(name).select(*x.columns)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
+
+
+@pytest.mark.parametrize("step", ["write_orders", "write_customers"])
+def test_stopped_refresh_changes_nothing_and_can_be_repeated(spark, root, monkeypatch, step):
+    feed, files = read_order_feed(spark, root), read_feed_files(spark, root)
+    out, full = (tempfile.mkdtemp(prefix="ordertide-test-") for _ in range(2))
+    before = report(RF.full_refresh(spark, feed, out, 0.0, files, landing_midpoint(files)))
+
+    def stopped(*args, **kwargs):
+        done(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    done = getattr(RF, step)
+    with monkeypatch.context() as patched:
+        patched.setattr(RF, step, stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            RF.incremental_refresh(spark, feed, files, out)
+    assert report(stored_report(TableStore(spark, out))) == before
+    RF.incremental_refresh(spark, feed, files, out)
+    RF.full_refresh(spark, feed, full, 0.0)
+    same_tables(spark, out, full)
+
+
+def test_incremental_refresh_writes_only_touched_days(spark):
+    # Made-up deliveries: the second one holds a late line for the first day.
+    days = [[(1, 1, "2025-03-01", "5.00", "A", "0", "X"), (2, 2, "2025-03-02", "6.00", "A", "0", "X")], [(3, 3, "2025-03-01", "7.00", "B", "0", "X")]]
+    feed = feed_frame(spark, days[0], 1).unionByName(feed_frame(spark, days[1], 2))
+    files = spark.createDataFrame([(1, 10), (2, 20)], "file_id long, t long").select("file_id", F.timestamp_seconds("t").alias("landed_at"))
+    out = tempfile.mkdtemp(prefix="ordertide-test-")
+    RF.full_refresh(spark, feed, out, 0.0, files, F.timestamp_seconds(F.lit(10)))
+    old = {day: set(TableStore(spark, out).read("orders_clean", [day]).inputFiles()) for day in ("2025-03-01", "2025-03-02")}
+    RF.incremental_refresh(spark, feed, files, out)
+    new = {day: set(TableStore(spark, out).read("orders_clean", [day]).inputFiles()) for day in old}
+    assert not old["2025-03-01"] & new["2025-03-01"] and old["2025-03-02"] == new["2025-03-02"]
+    assert [tuple(r)[1:4] for r in TableStore(spark, out).read("kpis_by_day").orderBy("date").collect()] == [(12.0, 2, 2), (6.0, 1, 1)]
+
+
+def test_scan_skips_files_outside_the_range(spark, root):
+    feed, files = read_order_feed(spark, root), read_feed_files(spark, root)
+    late = files_landed_between(files, landing_midpoint(files), last_landing(files))
+    low, high = late.agg(F.min("file_id"), F.max("file_id")).first()
+    for df in (C.clean_lines(lines_of(feed, late)), RF.restated_days(feed, files, landing_midpoint(files), last_landing(files))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(file_id," in plan and f"LessThanOrEqual(file_id,{high})" in plan
+    assert lines_of(feed, late.where("false")).count() == 0
+
+
+def test_withdrawn_files_leave_no_trace(spark, root):
+    feed, files = read_order_feed(spark, root), read_feed_files(spark, root)
+    twice = files.withColumn("file_name", F.when(F.col("file_id") % 3 == 0, F.lit("again")).otherwise(F.col("file_name")))
+    gone = RF.superseded_files(twice)
+    by_name = {}
+    for r in sorted(twice.collect(), key=lambda r: (r.landed_at, r.file_id)):
+        by_name.setdefault(r.file_name, []).append(r.file_id)
+    assert sorted(r.file_id for r in gone.collect()) == sorted(i for ids in by_name.values() for i in ids[:-1])
+    out, want = (tempfile.mkdtemp(prefix="ordertide-test-") for _ in range(2))
+    RF.full_refresh(spark, feed, out, 0.0)
+    RF.full_refresh(spark, feed.join(gone, "file_id", "left_anti"), want, 0.0)
+    first = report(RF.withdraw_files(spark, gone, out))
+    same_tables(spark, out, want)
+    version = TableStore(spark, out).version
+    assert report(RF.withdraw_files(spark, gone, out)) == first
+    assert TableStore(spark, out).version == version
