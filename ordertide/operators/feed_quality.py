@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ordertide.functions.money import money_sum, to_double
+from ordertide.functions.money import as_money, money_sum, to_double
 from ordertide.functions.parse import utc_day
 from ordertide.operators.clean import CLEAN_LINES_SQL, SCANNED_ORDER_FEED_SQL, is_valid_order
 from ordertide.sources.feed import EXPECTED_HEADER, ORDER_FIELDS, scan_order_feed
@@ -206,6 +206,31 @@ def with_landing(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files.select("file_id", "landed_at"), "file_id")
 
 
+def double_counted_revenue_by_day(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per day: revenue and orders as stored, and those of the current version of each order alone.
+
+    ``lines`` are clean lines.  The current version is the one that
+    :func:`latest_versions` keeps; lines of unknown files count as landed first.
+    Copies of an order are added up per day before they meet, so one that was
+    sent again many times is a few rows.
+    """
+    landed = lines.join(files.select("file_id", "landed_at"), "file_id", "left")
+    copies = landed.groupBy("order_id", utc_day("ts").alias("date")).agg(
+        money_sum("amount").alias("rev"),
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.struct("landed_at", "file_id", "ts", "amount")).alias("best"),
+    )
+    newest = F.max("best").over(Window.partitionBy("order_id"))
+    current = copies.withColumn("current", F.col("best") == newest)
+    nothing = F.lit(0).cast("decimal(20,6)")
+    return current.groupBy("date").agg(
+        to_double(F.sum("rev")).alias("revenue"),
+        F.sum("n").alias("orders"),
+        to_double(F.sum(F.when(F.col("current"), as_money("best.amount")).otherwise(nothing))).alias("current_revenue"),
+        F.count_if("current").alias("current_orders"),
+    )
+
+
 # DuckDB statement for :func:`header_mismatch_files`.
 HEADER_MISMATCH_FILES_SQL = f"""
 WITH l AS (SELECT file_id, count(*) AS n FROM order_feed GROUP BY 1)
@@ -297,3 +322,18 @@ r AS (
 SELECT order_id, user_id, ts, amount, category, used_promo, payment_type, file_id, landed_at
 FROM r WHERE rn = 1
 """
+
+# DuckDB statement for :func:`double_counted_revenue_by_day`.
+DOUBLE_COUNTED_REVENUE_BY_DAY_SQL = f"""
+WITH stored AS (
+  SELECT CAST(ts AS DATE) AS date, sum(amount::DECIMAL(20, 6)) AS revenue, count(*) AS orders
+  FROM ({CLEAN_LINES_SQL}) AS lines GROUP BY 1
+),
+current AS (
+  SELECT CAST(ts AS DATE) AS date, sum(amount::DECIMAL(20, 6)) AS revenue, count(*) AS orders
+  FROM ({ORDER_MERGE_LATEST_SQL}) AS merged GROUP BY 1
+)
+SELECT s.date, s.revenue::DOUBLE AS revenue, s.orders::BIGINT AS orders,
+       coalesce(c.revenue, 0)::DOUBLE AS current_revenue, coalesce(c.orders, 0)::BIGINT AS current_orders
+FROM stored s LEFT JOIN current c USING (date)
+"""

@@ -55,8 +55,23 @@ def exact_quantiles(
     """Exact lower quantiles of several columns: (metric, probability, value).
 
     One row per column with at least one non-null value and per probability.
-    ``accuracy`` is the sketch accuracy used to bracket the answer and
-    ``margin`` how many sketch errors the bracket extends on each side.
+    """
+    return exact_group_quantiles(_long_values(df, columns), probabilities, accuracy, margin, few_groups=True)
+
+
+def exact_group_quantiles(
+    values: DataFrame,
+    probabilities: Sequence[float],
+    accuracy: int = 10_000,
+    margin: int = 4,
+    few_groups: bool = False,
+) -> DataFrame:
+    """Exact lower quantiles of ``v`` for each ``metric``: (metric, probability, value).
+
+    ``values`` has columns metric and v, neither ever null.  ``accuracy`` is the
+    sketch accuracy used to bracket the answer and ``margin`` how many sketch
+    errors the bracket extends on each side.  ``few_groups`` says that metrics
+    are so few that a row for each fits every task.
     """
     eps = 1.0 / accuracy
     delta = margin * eps
@@ -64,7 +79,6 @@ def exact_quantiles(
     for p in probabilities:
         probes += [min(max(p - delta, 0.0), 1.0), min(max(p + delta, 0.0), 1.0)]
 
-    values = _long_values(df, columns)
     sketch = values.groupBy("metric").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", probes, accuracy).alias("probe_values"),
@@ -92,9 +106,8 @@ def exact_quantiles(
         ).alias("t"),
     ).select("metric", "t.*")
 
-    # The target table has len(columns) * len(probabilities) rows: broadcast.
     counted = (
-        values.join(F.broadcast(targets), "metric")
+        values.join(F.broadcast(targets) if few_groups else targets, "metric")
         .where(F.col("v") <= F.col("hi"))
         .select(
             "metric",

@@ -13,8 +13,11 @@ are called and read it back, so each job reads and parses the feed once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordertide.operators import categories as G
 from ordertide.operators import clean as C
+from ordertide.operators import cohorts as H
 from ordertide.operators import feed_quality as Q
 from ordertide.operators import kpis as K
 from ordertide.operators import rfm as R
@@ -22,7 +25,9 @@ from ordertide.operators import selections as S
 from ordertide.operators import trends as T
 from ordertide.operators.reliance import category_reliance_on_top_customers, customer_category_spend
 from ordertide.plans.materialize import checkpointed
+from ordertide.session import scratch_path
 from ordertide.sources.feed import read_feed_files, read_order_feed, read_report_filters, scan_order_feed
+from ordertide.sources.store import TableStore
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -98,6 +103,10 @@ def file_latency_by_source_job(spark: SparkSession, root: str) -> DataFrame:
     return Q.file_latency_by_source(_lines(spark, root), read_feed_files(spark, root))
 
 
+def double_counted_revenue_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.double_counted_revenue_by_day(_lines(spark, root), read_feed_files(spark, root))
+
+
 # Curated daily tables
 
 
@@ -176,6 +185,41 @@ def segment_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return R.segment_summary(R.rfm_segments(_scores(spark, root)))
 
 
+def cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return H.cohort_retention(H.customer_months(_clean(spark, root)))
+
+
+def segment_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose segment changed over the last ninety days of orders."""
+    orders = checkpointed(_clean(spark, root).select("user_id", "ts", "amount"))
+    newest = orders.agg(F.max("ts")).scalar()
+    return H.segment_changes(checkpointed(H.two_snapshots(orders, H.days_before(newest, H.CHANGE_DAYS))))
+
+
+# Categories
+
+
+def merge_category_spellings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily totals under common category names (``category_daily_merged``) and return the names."""
+    by_category = _by_category(spark, root)
+    spellings = checkpointed(G.merged_spellings(by_category))
+    store = TableStore(spark, scratch_path(spark, "categories"))
+    store.write("category_daily_merged", G.category_daily_merged(by_category, spellings))
+    store.commit()
+    return spellings
+
+
+def category_cross_sell_job(spark: SparkSession, root: str) -> DataFrame:
+    orders = checkpointed(_clean(spark, root).select("user_id", "ts", "amount", "category"))
+    spellings = checkpointed(G.merged_spellings(K.category_daily(orders, sort=False)))
+    return G.category_cross_sell(G.customer_categories(orders), spellings)
+
+
+def suspicious_amounts_job(spark: SparkSession, root: str) -> DataFrame:
+    columns = ["order_id", "user_id", "ts", "amount", "category"]
+    return G.suspicious_amounts(checkpointed(_clean(spark, root).select(*columns)))
+
+
 # Saved selections
 
 
