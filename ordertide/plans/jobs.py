@@ -246,12 +246,14 @@ def category_share_job(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_summary_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     cells = checkpointed(S.customer_category_days(_clean(spark, root)))
-    return S.kpi_summary_by_category(*_selected(spark, root, cells))
+    bitmaps = S.customer_bitmaps(cells, checkpointed(S.numbered_customers(cells)), ["date", "category"])
+    return S.kpi_summary_by_category(read_report_filters(spark, root), cells, checkpointed(bitmaps), S.day_bounds(cells))
 
 
 def unique_users_in_range_job(spark: SparkSession, root: str) -> DataFrame:
     days = checkpointed(S.user_days(_clean(spark, root)))
-    return S.unique_users_in_range(*_selected(spark, root, days))
+    bitmaps = S.customer_bitmaps(days, checkpointed(S.numbered_customers(days)), ["date"])
+    return S.unique_users_in_range(*_selected(spark, root, checkpointed(bitmaps)))
 
 
 def unique_users_in_range_approx_job(spark: SparkSession, root: str) -> DataFrame:

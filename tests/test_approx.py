@@ -8,6 +8,7 @@ from ordertide.operators import clean as C
 from ordertide.operators import kpis as K
 from ordertide.operators import rfm as R
 from ordertide.operators import selections as S
+from ordertide.plans.materialize import checkpointed
 from ordertide.sources.feed import read_order_feed, read_report_filters
 
 
@@ -18,6 +19,10 @@ def tables(spark, data_dir):
     return orders, read_report_filters(spark, root)
 
 
+def bitmaps(rows, keys):
+    return S.customer_bitmaps(rows, checkpointed(S.numbered_customers(rows)), keys)
+
+
 def test_daily_active_users_within_five_percent(tables):
     orders, _ = tables
     exact = {r.date: r.active_users for r in K.daily_kpis(orders).collect()}
@@ -30,7 +35,7 @@ def test_daily_active_users_within_five_percent(tables):
 def test_unique_users_in_range_within_five_percent(tables):
     orders, filters = tables
     b = K.date_bounds(orders)
-    exact = {r.filter_id: r.users for r in S.unique_users_in_range(filters, S.user_days(orders), b).collect()}
+    exact = {r.filter_id: r.users for r in S.unique_users_in_range(filters, bitmaps(S.user_days(orders), ["date"]), b).collect()}
     est = {r.filter_id: r.users_est for r in S.unique_users_in_range_approx(filters, K.daily_user_sketches(orders), b).collect()}
     assert set(est) == set(exact)
     for f, n in exact.items():
@@ -72,5 +77,7 @@ def test_aov_mix_effect_adds_up(spark, tables):
     )
     rows = S.aov_mix_effect(d, cat, b).collect()
     total = sum(r.mix_effect + r.rate_effect for r in rows)
-    summary = {r.filter_id: r.aov for r in S.kpi_summary_by_category(d, S.customer_category_days(orders), b).collect()}
+    cells = S.customer_category_days(orders)
+    by_category = S.kpi_summary_by_category(d, cells, bitmaps(cells, ["date", "category"]), b)
+    summary = {r.filter_id: r.aov for r in by_category.collect()}
     assert total == pytest.approx(summary[47] - summary[37], rel=1e-9, abs=1e-6)
