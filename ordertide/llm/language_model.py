@@ -10,7 +10,8 @@ all others by their last letters.  Then every word is moved on its own: a table
 has for each word how often words of each class stand beside it, and tasks
 choose the class in which such neighbours are likeliest.  Counts and classes
 cover every word of the training texts: the most frequent are looked up in each
-task, the rest are joined.
+task, the rest are joined.  Counts of neighbours, by far the largest table on
+the way, travel as blocks of packed numbers.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import RUN_BYTES, map_texts, text_runs
+from ordertide.llm.batches import map_texts, text_runs
+from ordertide.llm.counters import PACKED, merge_counts, pack_counts
 from ordertide.llm.hashing import find_words
 from ordertide.session import Scratch
 
@@ -34,12 +36,16 @@ FREQUENT, ENDINGS = 1024, 256
 #: Items to cluster: frequent words, endings and, in a class of its own, the end of a text.
 _ITEMS = FREQUENT + ENDINGS + 1
 _END_ITEM = _ITEMS - 1
-#: How often neighbours are counted by their newest classes, and at most how often words then move.
-PASSES, _MOVES = 2, 10
+#: At most how often words move.
+_MOVES = 10
 #: Words whose counts and classes every task holds: 20 bytes each.  Those of all others are joined.
 LOOKED_UP = 1 << 18
+#: Word hashes leave their last 7 bits free, so that a word and a class beside it fit one number.
+_FREE = np.uint64(127)
 #: Stands for the end of a text among word hashes.
-_END_WORD = -1
+_END_WORD = -128
+#: Tokens whose words meet in one task, and numbers gathered before they are passed on.
+PART_TOKENS, _GATHERED = 1 << 21, 1 << 21
 #: Weight of a class's overall share against what follows the class before.
 _PRIOR = 20.0
 
@@ -51,7 +57,7 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = np.full(len(starts) + len(texts), _END_WORD, dtype=np.int64)
     endings = np.full(len(words), _END_ITEM)
     place = np.arange(len(starts)) + text
-    words[place] = hashed(starts, ends).view(np.int64)
+    words[place] = (hashed(starts, ends) & ~_FREE).view(np.int64)
     endings[place] = FREQUENT + (hashed(np.maximum(starts, ends - 2), ends) % np.uint64(ENDINGS)).astype(np.int64)
     return words, endings, np.repeat(np.arange(len(texts)), np.diff(begins) + 1)
 
@@ -167,12 +173,9 @@ def _neighbours(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
 
     def run(batches):
         for pair, _, n in _merged(batches, count):
-            yield pa.RecordBatch.from_pydict({"pair": pair, "n": n})
+            yield pa.RecordBatch.from_pydict({"cell": pair, "n": n})
 
-    found = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(_ITEMS * _ITEMS)
-    table[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return table.reshape(_ITEMS, _ITEMS)
+    return _summed(texts.mapInArrow(run, "cell long, n long"), _ITEMS * _ITEMS).reshape(_ITEMS, _ITEMS)
 
 
 def _most_frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,77 +193,63 @@ def _most_frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return word[order], n[order], classes[order]
 
 
-def _first_classes(texts: DataFrame, counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """word, n and class of every word by its item, and the class of each item."""
-    top = counts.filter(F.col("word") != _END_WORD).orderBy(F.desc("n"), "word").limit(FREQUENT).orderBy("word").collect()
-    frequent = np.array([r["word"] for r in top], dtype=np.int64)
-    class_of = exchange_classes(_neighbours(texts, frequent))
-
-    @F.pandas_udf("int")
-    def item_class(word, ending):
-        import pandas as pd
-
-        return pd.Series(class_of[_items(word.to_numpy(), ending.to_numpy(), frequent)])
-
-    return counts.select("word", "n", item_class("word", "ending").alias("class")), class_of
+def _sides(texts: DataFrame, frequent: np.ndarray, class_of: np.ndarray, parts: int) -> DataFrame:
+    """word, n, and how often each class stands beside it: ``sides`` (class before, or CLASSES + class after) and ``times``.
 
+    Classes are those of the neighbours' items.  Words are dealt to ``parts``.
+    """
 
-def _beside(texts: DataFrame, words: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """``words`` with how often each class stands beside a word: sides (class before, or CLASSES + class after) and times."""
-    known, _, classes = _most_frequent(words)
-    told = texts.sparkSession.sparkContext.broadcast((known, classes))
-
-    def count(texts: list[bytes]) -> dict[str, np.ndarray]:
-        known, classes = told.value
-        unique, after = np.unique(tokens(texts)[0], return_inverse=True)
-        before = np.concatenate([[np.searchsorted(unique, _END_WORD)], after[:-1]])
-        pairs, n = np.unique(before * len(unique) + after, return_counts=True)
-        before, after = np.divmod(pairs, len(unique))
-        word, other = np.concatenate([after, before]), np.concatenate([before, after])
-        side, n = np.repeat([0, CLASSES], len(pairs)), np.concatenate([n, n])
-        found = look_up(unique, known)[other]
-        far = found < 0
-        near = ~far
-        of = classes[found[near]] if len(known) else found[near]
-        sums, times = np.unique(word[near] * (2 * CLASSES) + side[near] + of, return_inverse=True)
-        return {
-            "word": unique[np.concatenate([sums // (2 * CLASSES), word[far]])],
-            "other": np.concatenate([np.zeros(len(sums), dtype=np.int64), unique[other[far]]]),
-            "joined": np.repeat([False, True], [len(sums), far.sum()]),
-            "side": np.concatenate([sums % (2 * CLASSES), side[far]]).astype(np.int32),
-            "n": np.concatenate([np.bincount(times, weights=n[near], minlength=len(sums)).astype(np.int64), n[far]]),
-        }
+    def packed(keys: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(keys), return_counts=True)
+        return pack_counts((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), found, counts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: list[np.ndarray] = []
         for batch in batches:
-            for _, texts in text_runs(batch, 4 * RUN_BYTES):
-                yield pa.RecordBatch.from_pydict(count(texts))
-
-    rows = texts.mapInArrow(run, "word long, other long, joined boolean, side int, n long")
-    rows = scratch.keep(rows.groupBy("word", "other", "joined", "side").agg(F.sum("n").alias("times")), f"{name}_rows")
-    others = words.select(F.col("word").alias("other"), "class")
-    joined = rows.filter("joined").join(others, "other").select("word", (F.col("side") + F.col("class")).alias("side"), "times")
-    sides = rows.filter("not joined").select("word", "side", "times").union(joined)
-    sides = sides.groupBy("word", "side").agg(F.sum("times").alias("times"))
-    sides = sides.groupBy("word").agg(F.collect_list(F.struct("side", "times")).alias("beside"))
-    beside = words.join(sides, "word").select("word", "n", "class", F.col("beside.side").alias("sides"), F.col("beside.times").alias("times"))
-    beside = scratch.keep(beside, name)
-    scratch.drop(f"{name}_rows")
-    return beside
-
-
-def _choose(batch: pa.RecordBatch, likely: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word in which its neighbours are likeliest (without ``likely`` the one it has), and its neighbours."""
+            for _, texts in text_runs(batch):
+                words, endings, _ = tokens(texts)
+                classes = class_of[_items(words, endings, frequent)].astype(np.uint64)
+                words = words.view(np.uint64)
+                # A text's first word follows the end of the text before; the first text follows an end, too.
+                keys += [words | np.roll(classes, 1), np.roll(words, 1) | (classes + np.uint64(CLASSES))]
+                if sum(map(len, keys)) > _GATHERED:
+                    yield packed(keys)
+                    keys = []
+        if keys:
+            yield packed(keys)
+
+    def by_word(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        side = (keys & _FREE).astype(np.int64)
+        first = np.flatnonzero(np.diff(keys & ~_FREE, prepend=~keys[:1]))
+        n = np.add.reduceat(np.where(side < CLASSES, counts, 0), first)
+        ends = np.append(first, len(keys))
+        for i in range(0, len(first), 10_000):
+            offsets = ends[i : i + 10_001]
+            at = slice(offsets[0], offsets[-1])
+            offsets = (offsets - offsets[0]).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (side[at].astype(np.int8), counts[at])]
+            word = (keys[first[i : i + 10_000]] & ~_FREE).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"word": word, "n": n[i : i + 10_000], "sides": lists[0], "times": lists[1]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in merge_counts(batches):
+            yield from by_word(keys, counts)
+
+    packs = texts.mapInArrow(gather, PACKED)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packs.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(merge, "word long, n long, sides array<byte>, times array<long>")
+
+
+def _choose(batch: pa.RecordBatch, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word in which its neighbours are likeliest, and its neighbours."""
     sides = np.zeros((len(batch), 2 * CLASSES))
     row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column("sides")).to_numpy())
     sides[row, batch.column("sides").flatten().to_numpy()] = batch.column("times").flatten().to_numpy()
-    if likely is None:
-        return batch.column("class").to_numpy(), sides
     best = (sides @ likely[:-1].T).argmax(axis=1)  # the last class is that of ends
     return np.where(batch.column("word").to_numpy() == _END_WORD, CLASSES - 1, best), sides
 
 
-def _class_table(beside: DataFrame, likely: np.ndarray | None = None) -> np.ndarray:
+def _class_table(beside: DataFrame, likely: np.ndarray) -> np.ndarray:
     """How often each class stands before (left half) and after (right half) the words of each class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,10 +260,15 @@ def _class_table(beside: DataFrame, likely: np.ndarray | None = None) -> np.ndar
         cells = np.flatnonzero(table)
         yield pa.RecordBatch.from_pydict({"cell": cells, "n": table.ravel()[cells].astype(np.int64)})
 
-    found = beside.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(2 * CLASSES * CLASSES)
+    return _summed(beside.mapInArrow(run, "cell long, n long"), 2 * CLASSES * CLASSES).reshape(CLASSES, 2 * CLASSES)
+
+
+def _summed(cells: DataFrame, size: int) -> np.ndarray:
+    """A small table from its counts by cell."""
+    found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size)
     table[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return table.reshape(CLASSES, 2 * CLASSES)
+    return table
 
 
 def _shares(between: np.ndarray) -> np.ndarray:
@@ -283,9 +277,12 @@ def _shares(between: np.ndarray) -> np.ndarray:
     return (between + _PRIOR * share) / (between.sum(axis=1, keepdims=True) + _PRIOR)
 
 
-def _move_words(beside: DataFrame) -> DataFrame:
-    """word, n and class of every word, after all have moved until few neighbours change."""
-    table = _class_table(beside)
+def _move_words(beside: DataFrame, between: np.ndarray) -> DataFrame:
+    """word, n and class of every word, after all have moved until few neighbours change.
+
+    ``between`` has how often each class follows each other one at first.
+    """
+    table = np.hstack([between.T, between])
     for _ in range(_MOVES):
         likely = np.log(np.hstack([_shares(half) for half in np.hsplit(table, 2)]))
         old, table = table, _class_table(beside, likely)
@@ -300,20 +297,66 @@ def _move_words(beside: DataFrame) -> DataFrame:
     return beside.mapInArrow(run, "word long, n long, class int")
 
 
+def _transitions(texts: DataFrame, words: DataFrame, scratch: Scratch) -> np.ndarray:
+    """How often each class follows each other one, by the classes in ``words``.
+
+    Tasks add up neighbours that they can look up.  Of others they pass on the
+    word that is sought and the class beside it, or both words.
+    """
+    known, _, classes = _most_frequent(words)
+    told = texts.sparkSession.sparkContext.broadcast((known, classes))
+
+    def count(texts: list[bytes]) -> dict[str, object]:
+        known, classes = told.value
+        word = tokens(texts)[0]
+        found = look_up(word, known)
+        near, of = found >= 0, np.append(classes, 0)[found].astype(np.int64)
+        before, near_before, of_before = np.roll(word, 1), np.roll(near, 1), np.roll(of, 1)
+        cells = np.bincount((of_before * CLASSES + of)[near & near_before], minlength=CLASSES * CLASSES)
+        cell = np.flatnonzero(cells)
+        after_near, before_near, far = ~near & near_before, near & ~near_before, ~near & ~near_before
+        sizes = [len(cell), after_near.sum(), before_near.sum(), far.sum()]
+        return {
+            "word": pa.array(np.concatenate([np.zeros(len(cell), dtype=np.int64), word[after_near], before[before_near], word[far]]), mask=np.repeat([True, False, False, False], sizes)),
+            "other": pa.array(np.concatenate([np.zeros(sum(sizes[:3]), dtype=np.int64), before[far]]), mask=np.repeat([True, True, True, False], sizes)),
+            "side": np.concatenate([cell, of_before[after_near], CLASSES + of[before_near], np.zeros(sizes[3], dtype=np.int64)]).astype(np.int32),
+            "n": np.concatenate([cells[cell], np.ones(sum(sizes[1:]), dtype=np.int64)]),
+        }
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_runs(batch):
+                yield pa.RecordBatch.from_pydict(count(texts))
+
+    rows = texts.mapInArrow(run, "word long, other long, side int, n long")
+    rows = scratch.keep(rows.groupBy("word", "other", "side").agg(F.sum("n").alias("n")), "transitions")
+    of_word = words.select("word", "class")
+    sought = rows.filter("other is not null").join(of_word.toDF("other", "before"), "other").select("word", F.col("before").alias("side"), "n")
+    sought = sought.union(rows.filter("word is not null and other is null").select("word", "side", "n")).join(of_word, "word")
+    of, side = F.col("class"), F.col("side")
+    cell = F.when(side < CLASSES, side * CLASSES + of).otherwise(of * CLASSES + side - CLASSES)
+    found = sought.select(cell.alias("cell"), "n").union(rows.filter("word is null").select("side", "n"))
+    table = _summed(found, CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+    scratch.drop("transitions")
+    return table
+
+
 def train_classes(texts: DataFrame, counts: DataFrame, scratch: Scratch) -> tuple[ClassModel, DataFrame]:
     """Fit the model on all training texts, and store word, n and class of every word.
 
     ``counts`` is the stored table of the texts' word counts.
     """
-    words, class_of = _first_classes(texts, counts)
-    words = scratch.keep(words, "words_0")
-    beside = _beside(texts, words, scratch, "beside_0")
-    for i in range(1, PASSES + 1):
-        words = scratch.keep(_move_words(beside), f"words_{i}")
-        scratch.drop(f"beside_{i - 1}", f"words_{i - 1}")
-        beside = _beside(texts, words, scratch, f"beside_{i}")
-    follows = _shares(_class_table(beside)[:, CLASSES:])
-    scratch.drop(f"beside_{PASSES}")
+    top = counts.filter(F.col("word") != _END_WORD).orderBy(F.desc("n"), "word").limit(FREQUENT).orderBy("word").collect()
+    frequent = np.array([r["word"] for r in top], dtype=np.int64)
+    pairs = _neighbours(texts, frequent)
+    class_of = exchange_classes(pairs)
+    member = np.eye(CLASSES)[class_of]
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = tasks * ((counts.agg(F.sum("n")).first()[0] or 0) // (tasks * PART_TOKENS) + 1)
+    beside = scratch.keep(_sides(texts, frequent, class_of, parts), "beside")
+    words = scratch.keep(_move_words(beside, member.T @ pairs @ member), "words")
+    scratch.drop("beside")
+    follows = _shares(_transitions(texts, words, scratch))
 
     sizes = np.zeros((CLASSES, 2), dtype=np.int64)
     for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect():
