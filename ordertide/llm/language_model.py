@@ -146,20 +146,45 @@ def _merged(batches: Iterator[pa.RecordBatch], count) -> Iterator[tuple[np.ndarr
             yield unique, extra[first], np.bincount(place, weights=n).astype(np.int64)
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """word (hash), ending and n for all words and ends."""
+def _deal(keys: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """Packed counts of all keys, dealt to parts by the word in their upper bits."""
+    found, counts = np.unique(np.concatenate(keys), return_counts=True)
+    return pack_counts((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), found, counts)
 
-    def count(texts: list[bytes]):
-        words, endings, _ = tokens(texts)
-        unique, first, n = np.unique(words, return_index=True, return_counts=True)
-        return unique, endings[first], n
 
-    def run(batches):
-        for word, ending, n in _merged(batches, count):
-            yield pa.RecordBatch.from_pydict({"word": word, "ending": ending.astype(np.int32), "n": n})
+def _count_keys(texts: DataFrame, keys_of, parts: int, rows_of, schema: str) -> DataFrame:
+    """What ``rows_of`` makes of the sorted keys, and their counts, that ``keys_of`` finds in all texts."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: list[np.ndarray] = []
+        for batch in batches:
+            for _, texts in text_runs(batch):
+                keys += keys_of(texts)
+                if sum(map(len, keys)) > _GATHERED:
+                    yield _deal(keys, parts)
+                    keys = []
+        if keys:
+            yield _deal(keys, parts)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in merge_counts(batches):
+            yield from rows_of(keys, counts)
+
+    packs = texts.mapInArrow(gather, PACKED).repartition(_tasks(texts), "part").sortWithinPartitions("part")
+    return packs.mapInArrow(merge, schema)
+
+
+def _tasks(texts: DataFrame) -> int:
+    return int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """word (hash) and n for all words and ends."""
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"word": keys.view(np.int64), "n": counts})
 
-    found = texts.mapInArrow(run, "word long, ending int, n long")
-    return found.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    return _count_keys(texts, lambda t: [tokens(t)[0].view(np.uint64)], 8 * _tasks(texts), rows, "word long, n long")
 
 
 def _neighbours(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
@@ -199,24 +224,12 @@ def _sides(texts: DataFrame, frequent: np.ndarray, class_of: np.ndarray, parts:
     Classes are those of the neighbours' items.  Words are dealt to ``parts``.
     """
 
-    def packed(keys: list[np.ndarray]) -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(keys), return_counts=True)
-        return pack_counts((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), found, counts)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[np.ndarray] = []
-        for batch in batches:
-            for _, texts in text_runs(batch):
-                words, endings, _ = tokens(texts)
-                classes = class_of[_items(words, endings, frequent)].astype(np.uint64)
-                words = words.view(np.uint64)
-                # A text's first word follows the end of the text before; the first text follows an end, too.
-                keys += [words | np.roll(classes, 1), np.roll(words, 1) | (classes + np.uint64(CLASSES))]
-                if sum(map(len, keys)) > _GATHERED:
-                    yield packed(keys)
-                    keys = []
-        if keys:
-            yield packed(keys)
+    def keys(texts: list[bytes]) -> list[np.ndarray]:
+        words, endings, _ = tokens(texts)
+        classes = class_of[_items(words, endings, frequent)].astype(np.uint64)
+        words = words.view(np.uint64)
+        # A text's first word follows the end of the text before; the first text follows an end, too.
+        return [words | np.roll(classes, 1), np.roll(words, 1) | (classes + np.uint64(CLASSES))]
 
     def by_word(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         side = (keys & _FREE).astype(np.int64)
@@ -231,13 +244,7 @@ def _sides(texts: DataFrame, frequent: np.ndarray, class_of: np.ndarray, parts:
             word = (keys[first[i : i + 10_000]] & ~_FREE).view(np.int64)
             yield pa.RecordBatch.from_pydict({"word": word, "n": n[i : i + 10_000], "sides": lists[0], "times": lists[1]})
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in merge_counts(batches):
-            yield from by_word(keys, counts)
-
-    packs = texts.mapInArrow(gather, PACKED)
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return packs.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(merge, "word long, n long, sides array<byte>, times array<long>")
+    return _count_keys(texts, keys, parts, by_word, "word long, n long, sides array<byte>, times array<long>")
 
 
 def _choose(batch: pa.RecordBatch, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -306,30 +313,31 @@ def _transitions(texts: DataFrame, words: DataFrame, scratch: Scratch) -> np.nda
     known, _, classes = _most_frequent(words)
     told = texts.sparkSession.sparkContext.broadcast((known, classes))
 
-    def count(texts: list[bytes]) -> dict[str, object]:
-        known, classes = told.value
-        word = tokens(texts)[0]
-        found = look_up(word, known)
-        near, of = found >= 0, np.append(classes, 0)[found].astype(np.int64)
-        before, near_before, of_before = np.roll(word, 1), np.roll(near, 1), np.roll(of, 1)
-        cells = np.bincount((of_before * CLASSES + of)[near & near_before], minlength=CLASSES * CLASSES)
-        cell = np.flatnonzero(cells)
-        after_near, before_near, far = ~near & near_before, near & ~near_before, ~near & ~near_before
-        sizes = [len(cell), after_near.sum(), before_near.sum(), far.sum()]
-        return {
-            "word": pa.array(np.concatenate([np.zeros(len(cell), dtype=np.int64), word[after_near], before[before_near], word[far]]), mask=np.repeat([True, False, False, False], sizes)),
-            "other": pa.array(np.concatenate([np.zeros(sum(sizes[:3]), dtype=np.int64), before[far]]), mask=np.repeat([True, True, True, False], sizes)),
-            "side": np.concatenate([cell, of_before[after_near], CLASSES + of[before_near], np.zeros(sizes[3], dtype=np.int64)]).astype(np.int32),
-            "n": np.concatenate([cells[cell], np.ones(sum(sizes[1:]), dtype=np.int64)]),
-        }
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, classes = told.value
+        cells = np.zeros(CLASSES * CLASSES, dtype=np.int64)
         for batch in batches:
             for _, texts in text_runs(batch):
-                yield pa.RecordBatch.from_pydict(count(texts))
+                word = tokens(texts)[0]
+                unique, place = np.unique(word, return_inverse=True)
+                found = look_up(unique, known)
+                near, of = (found >= 0)[place], np.append(classes, 0)[found][place].astype(np.int64)
+                before, near_before, of_before = np.roll(word, 1), np.roll(near, 1), np.roll(of, 1)
+                cells += np.bincount((of_before * CLASSES + of)[near & near_before], minlength=len(cells))
+                first, second, far = ~near & near_before, near & ~near_before, ~near & ~near_before
+                sought = np.concatenate([word[first], before[second], word[far]])
+                alone = np.arange(len(sought)) < len(sought) - far.sum()
+                other = np.concatenate([np.zeros(alone.sum(), dtype=np.int64), before[far]])
+                side = np.concatenate([of_before[first], CLASSES + of[second], np.zeros(far.sum(), dtype=np.int64)])
+                yield to_batch(pa.array(sought), pa.array(other, mask=alone), side, np.ones(len(sought), dtype=np.int64))
+        cell = np.flatnonzero(cells)
+        none = pa.nulls(len(cell), pa.int64())
+        yield to_batch(none, none, cell, cells[cell])
+
+    def to_batch(word: pa.Array, other: pa.Array, side: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": word, "other": other, "side": side.astype(np.int32), "n": n})
 
-    rows = texts.mapInArrow(run, "word long, other long, side int, n long")
-    rows = scratch.keep(rows.groupBy("word", "other", "side").agg(F.sum("n").alias("n")), "transitions")
+    rows = scratch.keep(texts.mapInArrow(run, "word long, other long, side int, n long"), "transitions")
     of_word = words.select("word", "class")
     sought = rows.filter("other is not null").join(of_word.toDF("other", "before"), "other").select("word", F.col("before").alias("side"), "n")
     sought = sought.union(rows.filter("word is not null and other is null").select("word", "side", "n")).join(of_word, "word")
@@ -351,7 +359,7 @@ def train_classes(texts: DataFrame, counts: DataFrame, scratch: Scratch) -> tupl
     pairs = _neighbours(texts, frequent)
     class_of = exchange_classes(pairs)
     member = np.eye(CLASSES)[class_of]
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _tasks(texts)
     parts = tasks * ((counts.agg(F.sum("n")).first()[0] or 0) // (tasks * PART_TOKENS) + 1)
     beside = scratch.keep(_sides(texts, frequent, class_of, parts), "beside")
     words = scratch.keep(_move_words(beside, member.T @ pairs @ member), "words")
