@@ -63,11 +63,12 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def thin_out(x: np.ndarray, first: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``most`` passages of each text, evenly spread over it."""
+def pool(x: np.ndarray, first: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of at most ``most`` stretches of each text: passages, or in longer texts means of neighbouring ones."""
     counts = np.diff(first)
-    kept = np.concatenate([a + np.arange(min(n, most)) * n // min(n, most) for a, n in zip(first, counts)])
-    return x[kept], np.concatenate([[0], np.cumsum(np.minimum(counts, most))])
+    starts = np.concatenate([a + np.arange(min(n, most)) * n // min(n, most) for a, n in zip(first, counts)])
+    sizes = np.diff(np.append(starts, len(x)))
+    return np.add.reduceat(x, starts) / sizes[:, None], np.concatenate([[0], np.cumsum(np.minimum(counts, most))])
 
 
 @dataclass
@@ -136,13 +137,14 @@ def fit_quality(x: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int
     return model
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 2000, passages: int = 32) -> QualityModel | None:
+def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 2000, passages: int = 128) -> QualityModel | None:
     """Fit a model on labelled documents; None if no document has a label.
 
     ``labels`` has doc_id and quality (0 or 1; null is no label, and of repeated
     labels the larger counts).  The fit takes ``sample`` labelled documents,
-    those whose hashed ids are smallest, and of very long ones ``passages``
-    passages spread over the text; these bounds keep its cost fixed.
+    those whose hashed ids are smallest, with their whole texts: those of more
+    than ``passages`` passages come as so many stretches.  Both keep its cost
+    fixed.
     """
     known = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = known.join(documents.select("doc_id").filter("doc_id is not null").distinct(), "doc_id")
@@ -150,7 +152,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 2000, p
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def features(texts: list[bytes], batch: pa.RecordBatch) -> dict[str, object]:
-        x, first = thin_out(*passage_features(texts), passages)
+        x, first = pool(*passage_features(texts), passages)
         x = x.astype(np.float16)
         return {
             "doc_id": batch.column("doc_id"),

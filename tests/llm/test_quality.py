@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ordertide.llm import quality
@@ -43,3 +44,10 @@ def test_odd_rows(spark):
     assert {r.quality_score for r in unlabelled.collect()} == {0.5}
     assert quality.held_out_scores(docs.limit(0), labels).count() == 0
     assert quality.held_out_scores(docs, labels).filter(F.col("score").isNull()).count() == 0
+
+
+def test_long_texts_are_pooled_whole():
+    x = np.arange(14, dtype=np.float32).reshape(7, 2)
+    pooled, first = quality.pool(x, np.array([0, 5, 7]), 2)
+    assert first.tolist() == [0, 2, 4]
+    assert pooled.tolist() == [x[:2].mean(0).tolist(), x[2:5].mean(0).tolist(), *x[5:].tolist()]
