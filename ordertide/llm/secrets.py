@@ -35,24 +35,51 @@ ALLOWED = (
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, *ENTROPY_CLASSES)
 
+#: Matches whose places are found together.
+_BLOCK = 256
+
 _SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _located(text: Column, pattern: str) -> Column:
-    """All leftmost matches of a pattern: start (code points) and text."""
+    """All leftmost matches of a pattern: start (code points) and text.
+
+    A match starts where the lengths of all gaps and matches before it end.
+    They are added up for blocks of matches, then within each block, since a
+    list that grows by one match at a time is copied each time.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,found:string>>)").alias("all"))
+    pairs = F.zip_with(
+        F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(F.length(g).alias("gap"), F.length(m).alias("size"), m.alias("found"))
+    )
+    def place(block: Column, at: Column) -> Column:
+        """The state after a block: where it ends, and its matches."""
+        start = F.struct(at.alias("at"), F.expr("cast(array() as array<struct<start:int,found:string>>)").alias("all"))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        return F.struct(
-            (begin + F.length(pair["found"])).alias("at"),
-            F.concat(state["all"], F.array(F.struct(begin.alias("start"), pair["found"].alias("found")))).alias("all"),
-        )
+        def step(state: Column, pair: Column) -> Column:
+            begin = state["at"] + pair["gap"]
+            match = F.struct(begin.alias("start"), pair["found"].alias("found"))
+            return F.struct((begin + pair["size"]).alias("at"), F.array_append(state["all"], match).alias("all"))
+
+        return F.aggregate(block, start, step, lambda state: state["all"])
+
+    def placed(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, p: n + p["gap"] + p["size"]))
+        nothing = F.expr("cast(array(0) as array<int>)")
+        starts = F.aggregate(lengths, nothing, lambda all, n: F.array_append(all, F.element_at(all, -1) + n))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), place))
+
+    def in_blocks(pairs: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.size(pairs), F.lit(_BLOCK)), lambda i: i < F.size(pairs))
+        return F.transform(first, lambda i: F.slice(pairs, i + 1, _BLOCK))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("found")))
-    return F.aggregate(pairs, start, step, lambda state: state["all"])
+    return _once(_once(pairs, in_blocks), placed)
 
 
 def _span(kind: str, start: Column, end: Column) -> Column:
