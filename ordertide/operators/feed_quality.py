@@ -80,17 +80,15 @@ def duplicate_orders(lines: DataFrame) -> DataFrame:
     """Order ids seen on two or more clean lines: copies, distinct versions, files.
 
     ``lines`` are clean lines with file_id.  Versions compare the six order
-    fields with nulls equal to each other.
+    fields with nulls equal to each other.  Most orders come once, and distinct
+    counts keep several rows in memory for each line, so these orders are
+    dropped before versions are counted.
     """
     version = F.struct(*[F.col(c) for c in ORDER_FIELDS if c != "order_id"])
-    return (
-        lines.groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(version).alias("versions"),
-            F.count_distinct("file_id").alias("files"),
-        )
-        .where(F.col("copies") >= 2)
+    copies = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    repeated = lines.withColumn("copies", copies).where(F.col("copies") >= 2)
+    return repeated.groupBy("order_id", "copies").agg(
+        F.count_distinct(version).alias("versions"), F.count_distinct("file_id").alias("files")
     )
 
 
