@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from ordertide.functions.money import to_double, total_sum
 from ordertide.operators.clean import CLEAN_ORDERS_SQL
-from ordertide.operators.quantiles import exact_group_quantiles
+from ordertide.operators.quantiles import exact_group_quantiles, join_groups
 
 
 @F.pandas_udf(StringType())
@@ -100,7 +100,7 @@ def suspicious_amounts(orders: DataFrame) -> DataFrame:
         .select("metric", (F.col("q1") / (F.col("q3") / F.col("q1")) ** 3).alias("low"), (F.col("q3") * (F.col("q3") / F.col("q1")) ** 3).alias("high"))
     )
     return (
-        grouped.join(limits, "metric")
+        join_groups(grouped, limits, "metric", "order_id")
         .where((F.col("amount") < F.col("low")) | (F.col("amount") > F.col("high")))
         .select("order_id", "user_id", "ts", "amount", "category", "low", "high")
     )

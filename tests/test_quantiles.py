@@ -2,8 +2,9 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ordertide.operators.quantiles import approx_quantiles, exact_quantiles
+from ordertide.operators.quantiles import approx_quantiles, exact_quantiles, join_groups
 
 PROBS = (0.2, 0.4, 0.6, 0.8)
 
@@ -51,3 +52,19 @@ def test_approx_within_rank_error(spark):
         assert c in set(values)
         assert sum(v < c for v in values) <= math.ceil((p + 0.01) * n)
         assert sum(v <= c for v in values) >= math.floor((p - 0.01) * n)
+
+
+def test_large_group_is_joined_by_several_tasks(spark):
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(1000).select(F.lit("all").alias("metric"), "id")
+        limits = spark.createDataFrame([("all", 7), ("none", 8)], "metric string, low int")
+        joined = join_groups(rows, limits, "metric", "id").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.id for r in joined) == list(range(1000)) and {r.low for r in joined} == {7}
+    assert len({r.task for r in joined}) > 1
