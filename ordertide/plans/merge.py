@@ -27,11 +27,14 @@ ORDER_SLICES = 64
 def merge_files(spark: SparkSession, feed: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Merge the clean lines of ``files`` into the stored table ``orders_current`` and return it."""
     store = TableStore(spark, root)
-    updates = checkpointed(merge_orders(None, with_landing(clean_lines(lines_of(feed, files)), files)))
+    updates = with_landing(clean_lines(lines_of(feed, files)), files)
     by = hash_slice("order_id", ORDER_SLICES)
-    slices = distinct_values(updates, by) if "orders_current" in store else None
-    rows = updates if slices is None else merge_orders(store.read("orders_current", slices), updates)
-    merged = store.write("orders_current", rows, by=by, slices=slices)
+    current = slices = None
+    if "orders_current" in store:
+        updates = checkpointed(updates)
+        slices = distinct_values(updates, by)
+        current = store.read("orders_current", slices)
+    merged = store.write("orders_current", merge_orders(current, updates), by=by, slices=slices)
     store.commit()
     return merged
 
