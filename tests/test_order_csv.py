@@ -62,6 +62,14 @@ def test_refresh_reports_every_file(spark, folder, tmp_path):
     assert "category_daily" in stored and "rfm_scores" in stored
 
 
+def test_lines_are_counted_without_parsing_them_again(spark, folder, tmp_path):
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "from_csv" in plan(read_order_csv(spark, folder))
+    assert "from_csv" not in plan(RF.refresh_from_csv(spark, folder, str(tmp_path / "out")))
+
+
 def test_missing_files_are_named(spark):
     with pytest.raises(FileNotFoundError, match="/nonexistent/orders"):
         read_order_csv(spark, "/nonexistent/orders")
