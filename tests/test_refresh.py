@@ -177,3 +177,22 @@ def test_withdrawn_files_leave_no_trace(spark, root):
     version = TableStore(spark, out).version
     assert report(RF.withdraw_files(spark, gone, out)) == first
     assert TableStore(spark, out).version == version
+
+
+def test_withdrawal_moves_no_stored_orders(spark, monkeypatch, tmp_path):
+    # Made-up deliveries: the second file repeats an order of the first.
+    lines = [(1, 1, "2025-03-01", "5.00", "A", "0", "X"), (2, 2, "2025-03-02", "6.00", "A", "0", "X")]
+    feed = feed_frame(spark, lines, 1).unionByName(feed_frame(spark, lines[:1], 2))
+    RF.full_refresh(spark, feed, str(tmp_path), 0.0)
+    plans, write = [], TableStore.write
+
+    def watched(store, name, rows, *args, **kwargs):
+        if name == "orders_clean":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            assert kwargs.get("in_place")
+        return write(store, name, rows, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "write", watched)
+    gone = spark.createDataFrame([(2,), (2,), (9,)], "file_id long")
+    assert report(RF.withdraw_files(spark, gone, str(tmp_path)))["orders_clean"] == (2, 11.0)
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0] and "BroadcastHashJoin" in plans[0]
